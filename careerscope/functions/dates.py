@@ -26,8 +26,8 @@ def parse_iso_date(c: Column) -> Column:
     unguarded cast accepts '2025'.
     """
     return (
-        F.when(c.rlike(ISO_DATE_TIME), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
-        .when(c.rlike(COMPACT_DATE), F.try_to_date(c, F.lit("yyyyMMdd")))
+        F.when(c.rlike(ISO_DATE_TIME), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+        .when(c.rlike(COMPACT_DATE), F.try_to_date(c, "yyyyMMdd"))
     )
 
 

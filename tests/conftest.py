@@ -25,10 +25,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         # The tests run on one machine; a cluster names a shared folder instead.
         path = tempfile.mkdtemp(prefix="careerscope-tests-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     yield session
 

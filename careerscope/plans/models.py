@@ -453,3 +453,29 @@ ROI_OUTLOOK_MART_LATEST_JOBS_SQL = ROI_OUTLOOK_MART_SQL.replace(
     "FROM (SELECT * FROM job_listings QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY load_date DESC) = 1)"
     " j LEFT JOIN",
 )
+
+RUN_MODEL_TESTS_SQL = f"""
+WITH si AS ({STAGE_INSTITUTIONS_SQL}), sj AS ({STAGE_JOBS_SQL}), sl AS ({STAGE_LAYOFFS_SQL}),
+sp AS ({STAGE_PROJECTIONS_SQL}), sk AS ({STAGE_LOOKUPS_SQL}), mart AS ({ROI_OUTLOOK_MART_SQL.replace("WITH si AS", "WITH si2 AS").replace("FROM si CROSS", "FROM si2 si CROSS")})
+SELECT 'staged_institutions' AS model, 'institution_id' AS column_name, 'not_null' AS test,
+       count(*) FILTER (WHERE institution_id IS NULL) AS failures FROM si
+UNION ALL SELECT 'staged_institutions', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM si
+UNION ALL SELECT 'staged_jobs', 'job_id', 'not_null', count(*) FILTER (WHERE job_id IS NULL) FROM sj
+UNION ALL SELECT 'staged_jobs', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM sj
+UNION ALL SELECT 'staged_jobs', 'occupation_group', 'not_null', count(*) FILTER (WHERE occupation_group IS NULL) FROM sj
+UNION ALL SELECT 'staged_layoffs', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM sl
+UNION ALL SELECT 'staged_layoffs', 'occupation_group', 'not_null', count(*) FILTER (WHERE occupation_group IS NULL) FROM sl
+UNION ALL SELECT 'staged_layoffs', 'number_of_workers', 'not_null', count(*) FILTER (WHERE number_of_workers IS NULL) FROM sl
+UNION ALL SELECT 'staged_projections', 'occupation_title', 'not_null', count(*) FILTER (WHERE occupation_title IS NULL) FROM sp
+UNION ALL SELECT 'staged_projections', 'occupation_group', 'not_null', count(*) FILTER (WHERE occupation_group IS NULL) FROM sp
+UNION ALL SELECT 'staged_lookups', 'raw_value', 'not_null', count(*) FILTER (WHERE raw_value IS NULL) FROM sk
+UNION ALL SELECT 'staged_lookups', 'occupation_group', 'not_null', count(*) FILTER (WHERE occupation_group IS NULL) FROM sk
+UNION ALL SELECT 'roi_outlook_mart', 'institution_id', 'not_null', count(*) FILTER (WHERE institution_id IS NULL) FROM mart
+UNION ALL SELECT 'roi_outlook_mart', 'institution_state', 'not_null', count(*) FILTER (WHERE institution_state IS NULL) FROM mart
+UNION ALL SELECT 'roi_outlook_mart', 'occupation_group', 'not_null', count(*) FILTER (WHERE occupation_group IS NULL) FROM mart
+UNION ALL SELECT 'staged_jobs', 'job_id', 'unique',
+       (SELECT count(*) FROM (SELECT job_id FROM sj WHERE job_id IS NOT NULL GROUP BY job_id HAVING count(*) > 1))
+UNION ALL SELECT 'staged_lookups', 'lookup_type', 'accepted_values',
+       count(*) FILTER (WHERE lookup_type IS NOT NULL AND lookup_type NOT IN ('CATEGORY', 'INDUSTRY', 'OCCUPATION_TITLE'))
+       FROM sk
+"""

@@ -1,0 +1,50 @@
+"""Versioned result tables fed from ``foreachBatch``."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    """A table kept as one folder per streaming epoch, plus a commit log.
+
+    ``apply(batch, epoch, merge)`` computes ``merge(current, batch)`` from the
+    latest version committed before ``epoch``, writes version ``epoch`` and
+    then commits it.  A batch interrupted before its commit is recomputed
+    from the same inputs when the stream restarts, so replays change nothing.
+    ``initial`` is the table's content before the first batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, initial: DataFrame | None = None):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.initial = initial
+
+    def _version(self, epoch: int) -> str:
+        return f"{self.path}/versions/v{epoch:09d}"
+
+    def latest_epoch(self, before: int | None = None) -> int | None:
+        try:
+            log = self.spark.read.parquet(f"{self.path}/commits").select("epoch")
+        except AnalysisException:
+            return None
+        if before is not None:
+            log = log.where(F.col("epoch") < before)
+        row = log.agg(F.max("epoch").alias("e")).first()  # one row
+        return None if row is None or row.e is None else int(row.e)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        e = self.latest_epoch(before)
+        if e is None:
+            return self.initial if self.initial is not None else self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version(e))
+
+    def apply(self, batch: DataFrame, epoch: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        current = self.read(before=epoch)
+        merge(current, batch).select(self.schema.fieldNames()).write.mode("overwrite").parquet(self._version(epoch))
+        self.spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
+            f"{self.path}/commits/epoch={epoch}")

@@ -91,7 +91,10 @@ def load_jobs_into(spark: SparkSession, job_pages: DataFrame, table_path: str, w
         F.col("run_date").cast("date"), "job_id"))
     write_json_lines(manifest, f"{work_dir}/extract_manifest")
 
-    batch = feeds.transform_job_adverts_df(job_pages, loaded_at)
+    # The cleaned batch feeds three outputs; it is written once (which also
+    # cuts its lineage) instead of being recomputed, entity decoding included.
+    feeds.transform_job_adverts_df(job_pages, loaded_at).write.mode("errorifexists").parquet(f"{work_dir}/batch")
+    batch = spark.read.schema(JOB_LISTINGS).parquet(f"{work_dir}/batch")
     write_csv_export(batch, f"{work_dir}/export_csv")
     valid, rejected = split_by_constraints(batch, JOB_NOT_NULL, JOB_LENGTH_LIMITS)
     rejected.select("job_id", "load_date", "violations").write.mode("overwrite").parquet(f"{work_dir}/quarantine")

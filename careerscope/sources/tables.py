@@ -54,3 +54,19 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def read_csv_feed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A landed CSV feed with a header, every field as text, selected by name.
+
+    Quotes are escaped by doubling and fields may hold newlines, so the
+    options say so explicitly (Spark's defaults corrupt both).  A missing
+    file is an error.  Placeholder tokens are left to the feed's own rule.
+    """
+    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+          .option("inferSchema", False).csv(path))
+    present = {c.strip(): c for c in df.columns}
+    missing = [c for c in columns if c not in present]
+    if missing:
+        raise ValueError(f"{path} lacks columns: {', '.join(missing)}")
+    return df.select([F.col(f"`{present[c]}`").alias(c) for c in columns])

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from careerscope.functions.money import debt_to_earnings, roi, value_index
 from careerscope.functions.numbers import round_half_away, safe_ratio, to_whole_number
-from careerscope.functions.places import state_full_name
+from careerscope.functions.places import STATE_NAMES, state_full_name
 from careerscope.operators.dedupe import keep_last
 from careerscope.operators.lookup import map_occupation_group
 from careerscope.sources.schemas import INSTITUTIONS, PROJECTION_MEASURES
@@ -317,9 +317,7 @@ def projections_by_occupation_weight(spark: SparkSession, folder: str) -> DataFr
 # --- reference SQL (DuckDB dialect) used by the tests ----------------------------
 
 _STATE_CASE = "CASE state " + " ".join(
-    f"WHEN '{code}' THEN '{name}'" for code, name in __import__(
-        "careerscope.functions.places", fromlist=["STATE_NAMES"]).STATE_NAMES.items()
-) + " ELSE state END"
+    f"WHEN '{code}' THEN '{name}'" for code, name in STATE_NAMES.items()) + " ELSE state END"
 
 
 def _whole(col: str) -> str:

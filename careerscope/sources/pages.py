@@ -3,7 +3,7 @@
 The HTTP fetchers are outside this library: responses land as rows of a table
 (one row per page, with its status and body text) and are parsed here with
 declared JSON schemas, so a page is read by whichever task holds it and no
-response passes through the driver.
+response passes through the Spark driver.
 """
 
 from __future__ import annotations

@@ -1,13 +1,16 @@
 """Connected components and interval chaining.
 
-``bipartite_components`` labels the nodes of a graph whose links go through
-shared attributes (two nodes are linked when they share an attribute value),
-without forming the pairs: labels flow node -> attribute -> node by two
-aggregates per round (min label per attribute, then per node), each with a
-map-side partial phase, so an attribute shared by a third of all nodes is
-combined before its shuffle.  Rounds repeat until no label changes; every
-round's labels are checkpointed to the shared checkpoint folder so lineage
-stays short and a lost executor recomputes one round, not all of them.
+``connected_components`` labels the nodes of an edge list by alternating two
+star contractions: every node's larger neighbours are linked to its least
+neighbour, then its smaller ones are.  Paths shorten by labels of labels, so
+a chain of n nodes needs about log n rounds, not n.  Both steps take the
+least neighbour with an aggregate (combined map-side, so a hub with a third
+of all links is reduced before its shuffle) and join it back.  Each round's
+edges are written to the shared folder: lineage stays short and a lost
+executor recomputes one round.
+
+``bipartite_components`` does the same for nodes linked through shared
+attributes, without forming the pairs.
 
 ``chain_intervals`` groups intervals that overlap or follow within a gap,
 per key, by a sweep over the key's intervals in start order.
@@ -19,28 +22,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from careerscope.sources.workspace import written
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(node, component_id) for every node of an edge that has two ends: the least node reachable."""
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u <> v")
+    pairs = written(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
+    before = None
+    while True:
+        both = pairs.union(pairs.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        pairs = written(smaller.union(least).distinct(), "edges")
+        after = pairs.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if after == before:
+            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component_id")).union(
+                pairs.select("v", "v").distinct())
+        before = after
+
 
-def bipartite_components(nodes: DataFrame, links: DataFrame, node: str, attr: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def bipartite_components(nodes: DataFrame, links: DataFrame, node: str, attr: str) -> DataFrame:
     """(node, component_id): the least node id reachable through shared attributes.
 
     ``nodes`` has one row per node (column ``node``); ``links`` has
     (``node``, ``attr``) rows.  Nodes without links are their own component.
     """
-    links = links.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        per_attr = links.join(labels, "n").groupBy("a").agg(F.min("label").alias("al"))
-        offer = links.join(per_attr, "a").groupBy("n").agg(F.min("al").alias("offer"))
-        new = labels.join(offer, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed")).checkpoint()
-        labels = new.select("n", "label")
-        if new.where(F.col("changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component_id"))
+    links = links.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct()
+    hubs = links.groupBy("a").agg(F.min("n").alias("hub"))
+    found = connected_components(links.join(hubs, "a"), "n", "hub").withColumnRenamed("node", node)
+    return nodes.select(node).distinct().join(found, node, "left").select(
+        node, F.coalesce("component_id", node).alias("component_id"))
 
 
 def chain_intervals(df: DataFrame, keys: list[str], start: str, end: str, gap_days: int, item: str) -> DataFrame:

@@ -10,13 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root and root.startswith("file:"):
-        root = root[len("file:"):]
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return root.rstrip("/")
@@ -25,3 +23,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name``."""
     return f"{shared_root(spark)}/careerscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later readers neither recompute it nor depend on the executors that made it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

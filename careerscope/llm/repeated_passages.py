@@ -53,65 +53,66 @@ def _rolling(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def passages(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(suffix hashes, place of their first passage, hashes of all passages) of a UTF-8 text, in order.
-
-    A passage belongs to the last suffix whose first passage is not behind it.
-    """
+    """(hash, place of the suffix it chooses, that suffix's hash) for each passage of a UTF-8 text, in order."""
     words = text.split()
     count = len(words) - PASSAGE_WORDS + 1
     if count < 1:
         return (np.zeros(0, np.uint64),) * 3
     with np.errstate(over="ignore"):
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        runs = _rolling(hashed, RUN_WORDS)
-        whole = _rolling(hashed, PASSAGE_WORDS)
-    # Order runs by hash, then by how often they are chosen: the first of equal ones in each passage.
+        runs, whole = _rolling(hashed, RUN_WORDS), _rolling(hashed, PASSAGE_WORDS)
     view = np.lib.stride_tricks.sliding_window_view(runs, PASSAGE_WORDS - RUN_WORDS + 1)
     chosen = np.concatenate([view[i:i + 4096].argmin(axis=1) + np.arange(i, min(count, i + 4096))
                              for i in range(0, count, 4096)])
-    first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-    return runs[chosen[first]], first, whole
+    return whole, chosen, runs[chosen]
 
 
 def sparse_suffixes(documents: DataFrame) -> DataFrame:
-    """(suffix, doc_id, first, passages): retained suffixes and the hashes of the passages that chose each one."""
+    """(suffix, doc_id): the suffixes retained of each document, by the hash of their first ``RUN_WORDS`` words."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
-            found = [passages(t) for t in utf8(b, "text")]
-            if not found:
-                continue
-            suffixes, first, whole = (np.concatenate(x) for x in zip(*found))
-            ids = b.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
-            before = np.concatenate([[0], np.cumsum([len(x[2]) for x in found])])
-            starts = np.repeat(before[:-1], [len(x[0]) for x in found]) + first.astype(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, before[-1]).astype(np.int32)),
-                                             pa.array(whole.view(np.int64)))
+            chosen = [passages(t)[1:] for t in utf8(b, "text")]
+            # Passages that follow each other mostly choose the same suffix.
+            kept = [h[np.diff(place.astype(np.int64), prepend=-1) != 0] for place, h in chosen]
+            owner = pa.array(np.repeat(np.arange(len(kept)), [len(c) for c in kept]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(kept).view(np.int64)),
+                                              b.column("doc_id").take(owner)], ["suffix", "doc_id"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "suffix bigint, doc_id bigint")
+
+
+def _extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(passage, doc_id, place) of all passages around the ``suffixes`` of each document."""
+    for b in slices(batches, "text"):
+        for doc_id, text, wanted in zip(b.column("doc_id"), utf8(b, "text"), b.column("suffixes")):
+            whole, _, chosen = passages(text)
+            place = np.flatnonzero(np.isin(chosen, wanted.values.to_numpy().view(np.uint64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(suffixes.view(np.int64)), ids, pa.array(first.astype(np.int32)), lists],
-                ["suffix", "doc_id", "first", "passages"])
-
-    return documents.select("doc_id", "text").mapInArrow(
-        run, "suffix bigint, doc_id bigint, first int, passages array<bigint>")
+                [pa.array(whole[place].view(np.int64)), pa.array(np.full(len(place), doc_id.as_py())),
+                 pa.array(place.astype(np.int32))], ["passage", "doc_id", "place"])
 
 
 def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Marks sorted rows whose passage equals that of the row before; keeps the first and last row of the task too."""
-    last, at_start, tail = None, True, None
+    """Of sorted rows, those whose passage has an earlier place (edge 0), and the first (1) and last (2) of the task."""
+    names = ["passage", "doc_id", "place", "edge"]
+    head = last = None
     for b in batches:
         if not b.num_rows:
             continue
-        key = b.column("passage").to_numpy()
-        repeat = np.concatenate([[key[0] == last], key[1:] == key[:-1]])
-        kept = repeat.copy()
-        edge = np.zeros(len(key), np.int8)
-        if at_start:
-            kept[0], edge[0] = True, 1
-        yield pa.RecordBatch.from_arrays([*b.filter(pa.array(kept)).columns, pa.array(edge[kept])],
-                                         ["passage", "doc_id", "place", "edge"])
-        last, at_start, tail = key[-1], False, b.slice(len(key) - 1)
-    if tail is not None:
-        yield pa.RecordBatch.from_arrays([*tail.columns, pa.array([2], pa.int8())],
-                                         ["passage", "doc_id", "place", "edge"])
+        key, doc, place = (b.column(c).to_numpy() for c in names[:3])
+        first = np.concatenate([[head is None or key[0] != head[0]], key[1:] != key[:-1]])
+        at = np.maximum.accumulate(np.where(first, np.arange(len(key)), -1))  # the first row of the passage
+        old = at < 0  # it is in a batch before
+        from_doc, from_place = np.where(old, head[1] if head else 0, doc[at]), np.where(old, head[2] if head else 0, place[at])
+        kept = (doc != from_doc) | (place != from_place)  # rows may repeat where doc_ids do
+        yield pa.RecordBatch.from_arrays([*b.filter(pa.array(kept)).columns, pa.array(np.zeros(kept.sum(), np.int8))], names)
+        if last is None:
+            yield pa.RecordBatch.from_arrays([*b.slice(0, 1).columns, pa.array([1], pa.int8())], names)
+        if not old[-1]:
+            head = key[-1], doc[at[-1]], place[at[-1]]
+        last = b.slice(len(key) - 1)
+    if last is not None:
+        yield pa.RecordBatch.from_arrays([*last.columns, pa.array([2], pa.int8())], names)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -121,24 +122,25 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     before, in a document with a smaller doc_id or earlier in the same one.
     Words are parted by ASCII white space.  Shorter, empty and NULL texts
     have no passages.  Rows without doc_id are left out, as they have no
-    place in the order; rows that repeat a doc_id count as one text.
+    place in the order; rows that repeat a doc_id must repeat its text and
+    count once.
     """
-    spark = documents.sparkSession
-    suffixes = written(sparse_suffixes(documents.where("doc_id is not null")), "suffixes")
+    spark, named = documents.sparkSession, documents.where("doc_id is not null").select("doc_id", "text")
+    suffixes = written(sparse_suffixes(named), "suffixes")
     shared = suffixes.groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix")
-    rows = suffixes.join(shared, "suffix", "left_semi").select(
-        "doc_id", "first", F.posexplode("passages").alias("i", "passage")).select(
-        "passage", "doc_id", (F.col("first") + F.col("i")).alias("place"))
-    rows = written(rows, "passages")
-    ordered = rows.repartitionByRange("passage", "doc_id", "place").sortWithinPartitions("passage", "doc_id", "place")
+    wanted = suffixes.join(shared, "suffix", "left_semi").groupBy("doc_id").agg(
+        F.collect_set("suffix").alias("suffixes"))
+    rows = named.join(written(wanted, "shared-suffixes"), "doc_id").mapInArrow(
+        _extended, "passage bigint, doc_id bigint, place int")
+    order = ["passage", "doc_id", "place"]
+    ordered = written(rows, "passages").repartitionByRange(*order).sortWithinPartitions(*order)
     marked = written(ordered.mapInArrow(_compare_neighbours, "passage bigint, doc_id bigint, place int, edge tinyint")
                      .withColumn("task", F.spark_partition_id()), "repeats")
-    # One first and one last row per task: the first one repeats the last of the task before, or nothing.
+    # A task's first row repeats an earlier place if the task before ended with the same passage.
     ends = marked.where("edge > 0").orderBy("task", "edge").collect()
-    fresh = [a for z, a in zip([None, *ends], ends)
-             if a.edge == 1 and not (z is not None and z.passage == a.passage)]
-    fresh = spark.createDataFrame([(a.task,) for a in fresh], "task int")
-    repeats = marked.where("edge = 0").unionByName(marked.where("edge = 1").join(fresh, "task", "left_anti"))
+    again = [(b.task,) for a, b in zip(ends, ends[1:]) if b.edge == 1 and a.passage == b.passage]
+    again = spark.createDataFrame(again, "task int")
+    repeats = marked.where("edge = 0").unionByName(marked.where("edge = 1").join(again, "task", "left_semi"))
     spans = repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
     return spans.select("doc_id", F.explode(joined_spans(F.col("places"))).alias("s")).select("doc_id", "s.*")
 
@@ -177,7 +179,7 @@ def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
         if text is not None and found:
             words = [m.span() for m in _WORD.finditer(text)]
             kept, at = [], 0
-            for s in found:
+            for s in (s for s in found if s["end"] <= len(words)):
                 kept.append(text[at:words[s["start"]][0]])
                 at = words[s["end"] - 1][1]
             text = "".join([*kept, text[at:]]).strip()

@@ -127,7 +127,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     spark, named = documents.sparkSession, documents.where("doc_id is not null").select("doc_id", "text")
     suffixes = written(sparse_suffixes(named), "suffixes")
-    shared = suffixes.groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix")
+    # Written, so that Spark can split a hot suffix in the join.
+    shared = written(suffixes.groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix"), "shared")
     wanted = suffixes.join(shared, "suffix", "left_semi").groupBy("doc_id").agg(
         F.collect_set("suffix").alias("suffixes"))
     rows = named.join(written(wanted, "shared-suffixes"), "doc_id").mapInArrow(

@@ -199,7 +199,7 @@ def extract_institutions_df(institution_pages: DataFrame) -> DataFrame:
     p = institution_pages.where(F.col("status") == 200).withColumn("j", parse_institution_page(F.col("body")))
     p = p.drop("body")
     invalid = F.col("j._corrupt_record").isNotNull() & F.col("j.results").isNull()
-    p = p.where(~invalid).withColumn("n", F.coalesce(F.size("j.results"), F.lit(0)))
+    p = p.where(~invalid).withColumn("n", F.coalesce(F.array_size("j.results"), F.lit(0)))
     stops = first_stop_page(p, ["pull_date"], F.col("n") == 0)
     used = p.join(stops, "pull_date", "left").where(
         (F.col("n") > 0) & (F.col("__stop_page").isNull() | (F.col("page") < F.col("__stop_page"))))

@@ -5,12 +5,13 @@ Each load follows the same shape:
 1. create the target table if absent (declared schema);
 2. build the batch from the landed input (``plans.feeds``);
 3. merge it with the target by the business key (``operators.merge``);
-4. write the merged rows to a fresh staging folder, counting them during the
-   write, and run the checks on that copy;
+4. write the merged rows to a staging folder of this attempt, counting them
+   during the write, and run the checks on that copy;
 5. only then overwrite the target from the staging copy.
 
 Overwriting a path that the same plan reads destroys it, hence the staging
-copy; it is kept for a retry.  A failed check raises ``CheckFailed`` before
+copy.  Each attempt has folders of its own, so a batch that was stopped can
+be loaded again.  A failed check raises ``CheckFailed`` before
 step 5, leaving the target as it was.  The adverts table is partitioned by
 ``load_date`` and only the dates a batch touches are read and rewritten
 (dynamic partition overwrite), so a daily load costs one day, not the table.
@@ -18,7 +19,7 @@ step 5, leaving the target as it was.  The adverts table is partitioned by
 
 from __future__ import annotations
 
-import datetime as _dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,14 @@ class LoadResult:
     skipped: list = field(default_factory=list)
 
 
+EXTRACT_KEYS = "job_id string, run_date date"
+
+
+def _attempt(work_dir: str) -> str:
+    """A folder of its own for one attempt at a load."""
+    return f"{work_dir}/attempt-{uuid.uuid4().hex[:12]}"
+
+
 def _stamp(loaded_at):
     if loaded_at is None:
         return F.localtimestamp()
@@ -83,12 +92,15 @@ def _stage_and_check(spark: SparkSession, merged: DataFrame, schema, staging: st
 
 def load_jobs_into(spark: SparkSession, job_pages: DataFrame, table_path: str, work_dir: str,
                    loaded_at=None) -> LoadResult:
-    """Landed job pages -> cleaned batch -> merged into the adverts table by (job_id, load_date)."""
+    """Landed job pages -> cleaned batch -> merged into the adverts table by (job_id, load_date).
+
+    Pages without a valid advert leave the table as it is.
+    """
+    work_dir = _attempt(work_dir)
     target = ensure_table(spark, table_path, JOB_LISTINGS, ["load_date"])
     extracted = feeds.extract_job_adverts_df(job_pages)
     write_json_lines(extracted, f"{work_dir}/extract", ["run_date"])
-    manifest = feeds.job_extract_manifest_df(spark.read.json(f"{work_dir}/extract").select(
-        F.col("run_date").cast("date"), "job_id"))
+    manifest = feeds.job_extract_manifest_df(spark.read.schema(EXTRACT_KEYS).json(f"{work_dir}/extract"))
     write_json_lines(manifest, f"{work_dir}/extract_manifest")
 
     # The cleaned batch feeds three outputs; it is written once (which also
@@ -99,6 +111,9 @@ def load_jobs_into(spark: SparkSession, job_pages: DataFrame, table_path: str, w
     valid, rejected = split_by_constraints(batch, JOB_NOT_NULL, JOB_LENGTH_LIMITS)
     rejected.select("job_id", "load_date", "violations").write.mode("overwrite").parquet(f"{work_dir}/quarantine")
 
+    outputs = {name: f"{work_dir}/{name}" for name in ("extract", "export_csv", "quarantine")}
+    if valid.isEmpty():
+        return LoadResult(target, outputs=outputs)
     touched = valid.select("load_date").distinct()
     # Only the touched partitions are read (the semi join on the partition
     # column lets Spark prune the others) and rewritten.
@@ -110,9 +125,7 @@ def load_jobs_into(spark: SparkSession, job_pages: DataFrame, table_path: str, w
     table = spark.read.schema(JOB_LISTINGS).parquet(table_path)
     dates = [r.load_date for r in touched.collect()]  # one row per run date
     stats = {str(d): reports.job_load_stats_df(table, d).first().asDict() for d in dates}
-    return LoadResult(table, n, {"load_stats": stats},
-                      {"extract": f"{work_dir}/extract", "export_csv": f"{work_dir}/export_csv",
-                       "quarantine": f"{work_dir}/quarantine", "staging": f"{work_dir}/staging"})
+    return LoadResult(table, n, {"load_stats": stats}, outputs | {"staging": f"{work_dir}/staging"})
 
 
 # --- institutions ---------------------------------------------------------------------------
@@ -124,8 +137,8 @@ def load_institutions_into(spark: SparkSession, institution_pages: DataFrame, ta
     Applying the pulls in order equals one merge of each id's row from the
     latest pull containing it, which is what is computed.
     """
+    work_dir = _attempt(work_dir)
     target = ensure_table(spark, table_path, INSTITUTIONS)
-    require_rows(target.limit(1).count(), "institutions target")
     extracted = feeds.extract_institutions_df(institution_pages)
     per_pull = extracted.groupBy("pull_date").count()
     pulls = institution_pages.select("pull_date").distinct().join(per_pull, "pull_date", "left")
@@ -163,9 +176,9 @@ def load_layoffs_into(spark: SparkSession, warn_notices: DataFrame, table_path:
     notice is added again on every run; ``null_safe=True`` makes a replay a
     no-op.
     """
+    work_dir = _attempt(work_dir)
     target = ensure_table(spark, table_path, WARN_EVENTS)
     require_rows(warn_notices.limit(1).count(), "layoff notices")
-    require_rows(target.limit(1).count(), "layoff target")
     merged = upsert(target, layoff_batch(warn_notices, loaded_at), LAYOFF_KEY, null_safe=null_safe)
     staged, n = _stage_and_check(spark, merged, WARN_EVENTS, f"{work_dir}/staging", "layoffs")
     publish(staged, table_path)
@@ -189,9 +202,9 @@ def projection_batch(projection_rows: DataFrame, loaded_at=None) -> DataFrame:
 def load_projections_into(spark: SparkSession, projection_rows: DataFrame, table_path: str, work_dir: str,
                           loaded_at=None) -> LoadResult:
     """Merge a projections release by (occupation_code, job_title); titles dropped from it stay."""
+    work_dir = _attempt(work_dir)
     target = ensure_table(spark, table_path, EMPLOYMENT_PROJECTIONS)
     require_rows(projection_rows.limit(1).count(), "projection rows")
-    require_rows(target.limit(1).count(), "projections target")
     write_csv_export(feeds.explode_job_titles_df(projection_rows), f"{work_dir}/export_csv")
     merged = upsert(target, projection_batch(projection_rows, loaded_at), PROJECTION_KEY)
     staged, n = _stage_and_check(spark, merged, EMPLOYMENT_PROJECTIONS, f"{work_dir}/staging", "projections")
@@ -203,21 +216,27 @@ def load_projections_into(spark: SparkSession, projection_rows: DataFrame, table
 
 # --- runners: restore the folder's table into a fresh location, then load -------------------------
 
-def _restore(spark: SparkSession, folder: str, name: str, schema, path: str, partition_by=()) -> None:
-    df = Tables(spark, folder).__getattr__(name).select(schema.fieldNames())
-    if partition_by:
-        # Contiguous key ranges per task: one file per partition value, not one per task and value.
-        df = df.repartitionByRange(*partition_by)
-    w = df.write.mode("errorifexists")
+def restore(df: DataFrame, schema, path: str, partition_by=()) -> None:
+    """Copy a table to a fresh location; large partitions are spread over tasks."""
+    df = df.select(schema.fieldNames())
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
+
+
+def _restore(spark: SparkSession, folder: str, name: str, schema, path: str) -> None:
+    restore(getattr(Tables(spark, folder), name), schema, path)
 
 
 def load_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "load_jobs")
-    _restore(spark, folder, "job_listings", JOB_LISTINGS, f"{run}/job_listings", ["load_date"])
-    return load_jobs_into(spark, Tables(spark, folder).job_pages, f"{run}/job_listings", run).table
+    """The adverts table after loading all job pages; only the load dates of the pages are copied and rewritten."""
+    run, t = new_run_dir(spark, "load_jobs"), Tables(spark, folder)
+    dates = [r.run_date for r in t.job_pages.select("run_date").distinct().collect()]  # one row per run date
+    touched = F.coalesce(F.col("load_date").isin(dates), F.lit(False))
+    restore(t.job_listings.where(touched), JOB_LISTINGS, f"{run}/job_listings", ["load_date"])
+    loaded = load_jobs_into(spark, t.job_pages, f"{run}/job_listings", run).table
+    return loaded.unionByName(t.job_listings.where(~touched).select(loaded.columns))
 
 
 def load_institutions(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +270,7 @@ def job_extract_manifest(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "job_extract")
     extracted = feeds.extract_job_adverts_df(Tables(spark, folder).job_pages)
     write_json_lines(extracted, f"{run}/extract", ["run_date"])
-    landed = spark.read.json(f"{run}/extract").select(F.col("run_date").cast("date"), "job_id")
+    landed = spark.read.schema(EXTRACT_KEYS).json(f"{run}/extract")
     manifest = feeds.job_extract_manifest_df(landed)
     write_json_lines(manifest, f"{run}/manifest")
     return spark.read.schema("run_date date, total_jobs_extracted bigint").json(f"{run}/manifest")

@@ -33,14 +33,17 @@ def _not_null_rows(model: str, df: DataFrame, cols) -> DataFrame:
         F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), "failures")
 
 
-def run_model_tests_df(inst, jobs, warn, proj, cat, ind, titles) -> DataFrame:
+def run_model_tests_df(inst, jobs, warn, proj, cat, ind, titles, mart: DataFrame | None = None) -> DataFrame:
+    """Failures per declared test; of ``mart`` as published, or as it would be built now."""
+    if mart is None:
+        mart = models.roi_outlook_mart_df(inst, jobs, warn, proj, cat, ind, titles)
     staged = {
         "staged_institutions": models.stage_institutions_df(inst),
         "staged_jobs": models.stage_jobs_df(jobs, cat),
         "staged_layoffs": models.stage_layoffs_df(warn, ind),
         "staged_projections": models.stage_projections_df(proj, titles),
         "staged_lookups": models.stage_lookups_df(cat, ind, titles),
-        "roi_outlook_mart": models.roi_outlook_mart_df(inst, jobs, warn, proj, cat, ind, titles),
+        "roi_outlook_mart": mart,
     }
     parts = [_not_null_rows(m, staged[m], cols) for m, cols in NOT_NULL.items()]
     parts.append(unique_failures(staged["staged_jobs"], ["job_id"]).select(

@@ -79,7 +79,7 @@ def parse_advert_page(body: Column) -> Column:
 
 
 def advert_count(adverts: Column) -> Column:
-    return F.coalesce(F.size(adverts), F.lit(0))
+    return F.coalesce(F.array_size(adverts), F.lit(0))
 
 
 def parse_institution_page(body: Column) -> Column:

@@ -2,8 +2,6 @@
 
 Sources are file streams (Parquet files landing in a folder); progress is
 kept in Structured Streaming checkpoints under the shared checkpoint folder,
-so a stopped run resumes where it left off.  Results go to versioned Parquet
-tables written from ``foreachBatch``: batch ``e`` reads version ``e-1`` and
-writes version ``e``, so replaying a batch after a restart rewrites the same
-version from the same input and changes nothing.
+so a stopped run resumes where it left off.  Each micro-batch writes its own
+partition, and a batch that runs again replaces it.
 """

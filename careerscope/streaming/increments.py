@@ -1,75 +1,77 @@
 """Applying each load to whatever landed since the last run, and the nightly refresh.
 
-Every feed is a file stream over its landing folder with an
-``availableNow`` trigger: a run processes the files that landed since the
-previous run and stops; the stream checkpoint records which files were
-taken, so a stopped run resumes without loading a file twice.  Layoffs merge
-NULL-safe so that a replayed batch is a no-op.
+Every feed is a file stream over its landing folder with an ``availableNow``
+trigger: a run processes the files that landed since the previous run and
+stops.  The stream's checkpoint records which files were taken, so a stopped
+run resumes; the batch it was in is loaded again, which changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from careerscope.operators.quality import CheckFailed
 from careerscope.plans import history, loads, model_tests, models
 from careerscope.sources.schemas import (
-    EMPLOYMENT_PROJECTIONS, INSTITUTION_PAGES, INSTITUTIONS, JOB_LISTINGS, JOB_PAGES, PROJECTION_ROWS,
-    WARN_EVENTS, WARN_NOTICES,
+    EMPLOYMENT_PROJECTIONS, INSTITUTION_PAGES, INSTITUTIONS, JOB_LISTINGS, PROJECTION_ROWS, WARN_EVENTS, WARN_NOTICES,
 )
-from careerscope.streaming.jobs import landed_stream, run_available
-
-FEEDS = {
-    # feed: (landing schema, table, table schema, load function)
-    "job_pages": (JOB_PAGES, "job_listings", JOB_LISTINGS, loads.load_jobs_into),
-    "institution_pages": (INSTITUTION_PAGES, "institutions", INSTITUTIONS, loads.load_institutions_into),
-    "warn_notices": (WARN_NOTICES, "warn_events", WARN_EVENTS,
-                     lambda s, b, t, w: loads.load_layoffs_into(s, b, t, w, null_safe=True)),
-    "projection_rows": (PROJECTION_ROWS, "employment_projections", EMPLOYMENT_PROJECTIONS,
-                        loads.load_projections_into),
+from careerscope.streaming.jobs import landed_stream, run_available, stream_job_pages_into
+
+TABLES = {"job_listings": JOB_LISTINGS, "institutions": INSTITUTIONS, "warn_events": WARN_EVENTS,
+          "employment_projections": EMPLOYMENT_PROJECTIONS}
+
+
+def _load_layoffs(spark, batch, table, work_dir):
+    return loads.load_layoffs_into(spark, batch, table, work_dir, null_safe=True)
+
+
+FEEDS = {  # feed: (landing schema, table, load)
+    "institution_pages": (INSTITUTION_PAGES, "institutions", loads.load_institutions_into),
+    "warn_notices": (WARN_NOTICES, "warn_events", _load_layoffs),
+    "projection_rows": (PROJECTION_ROWS, "employment_projections", loads.load_projections_into),
 }
 
 
-def load_landed_increments_into(spark: SparkSession, landing_root: str, warehouse: str, work_dir: str) -> DataFrame:
-    """Run each feed's load over its newly landed files; return (feed, table, batches, rows)."""
-    summary = []
-    for feed, (schema, table, table_schema, load) in FEEDS.items():
-        batches = []
+def load_landed_increments_into(spark: SparkSession, landing_root: str, warehouse: str, work_dir: str,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Run each feed's load over its newly landed files; return (feed, table_name, rejected, table_rows).
 
-        def process(batch: DataFrame, epoch: int, feed=feed, table=table, load=load, batches=batches) -> None:
-            if batch.isEmpty():
-                return
-            load(spark, batch, f"{warehouse}/{table}", f"{work_dir}/{feed}/epoch={epoch}")
-            batches.append(epoch)
+    A feed lands in ``landing_root`` under its name.  A batch that fails a
+    check, such as an empty pull, leaves its table as it was and is counted
+    as rejected; the stream goes on with the next one.
+    """
+    stream_job_pages_into(spark, f"{landing_root}/job_pages*", f"{warehouse}/job_listings", f"{work_dir}/job_pages",
+                          files_per_batch)
+    rejected = dict.fromkeys(("job_pages", *FEEDS), 0)
+    for feed, (schema, table, load) in FEEDS.items():
+        def process(batch: DataFrame, number: int, feed=feed, table=table, load=load) -> None:
+            try:
+                load(spark, batch, f"{warehouse}/{table}", f"{work_dir}/{feed}/batch-{number}")
+            except CheckFailed:
+                rejected[feed] += 1
 
-        stream = landed_stream(spark, f"{landing_root}/{feed}", schema, files_per_batch=1)
-        run_available(stream.writeStream.foreachBatch(process), f"{work_dir}/checkpoints/{feed}")
-        rows = spark.read.schema(table_schema).parquet(f"{warehouse}/{table}").count()
-        summary.append((feed, table, len(batches), rows))
-    return spark.createDataFrame(summary, "feed string, table_name string, batches int, table_rows long")
+        stream = landed_stream(spark, f"{landing_root}/{feed}*", schema, files_per_batch)
+        run_available(stream.writeStream.foreachBatch(process), f"{work_dir}/{feed}/checkpoint")
+    tables = {"job_pages": "job_listings"} | {feed: x[1] for feed, x in FEEDS.items()}
+    rows = [(feed, table, rejected[feed], spark.read.schema(TABLES[table]).parquet(f"{warehouse}/{table}").count())
+            for feed, table in tables.items()]
+    return spark.createDataFrame(rows, "feed string, table_name string, rejected int, table_rows long")
 
 
 def nightly_refresh_into(spark: SparkSession, landing_root: str, warehouse: str, lookups_folder: str,
                          work_dir: str, enforce_tests: bool = False) -> DataFrame:
     """Loads, then the mart and the institution history, then the data tests (their results returned).
 
-    The loads resume from their checkpoints after a stop; the mart is
-    rebuilt in full and the history is rebuilt from the landed pulls.
+    Runs of successive nights share ``warehouse`` and ``work_dir``: the loads
+    take what landed since, the mart is rebuilt, the history grows by the
+    pulls it lacks, and the tests read the tables as published.
     """
     load_landed_increments_into(spark, landing_root, warehouse, f"{work_dir}/loads")
-    def read(name, schema):
-        return spark.read.schema(schema).parquet(f"{warehouse}/{name}")
-
-    inst = read("institutions", INSTITUTIONS)
-    jobs = read("job_listings", JOB_LISTINGS)
-    warn = read("warn_events", WARN_EVENTS)
-    proj = read("employment_projections", EMPLOYMENT_PROJECTIONS)
-    cat = spark.read.parquet(f"{lookups_folder}/category_groups.parquet")
-    ind = spark.read.parquet(f"{lookups_folder}/industry_groups.parquet")
-    titles = spark.read.parquet(f"{lookups_folder}/title_groups.parquet")
-    mart = models.roi_outlook_mart_df(inst, jobs, warn, proj, cat, ind, titles)
-    mart.write.mode("overwrite").parquet(f"{warehouse}/roi_outlook_mart")
-    pages = spark.read.schema(INSTITUTION_PAGES).parquet(f"{landing_root}/institution_pages")
+    inputs = [spark.read.schema(TABLES[t]).parquet(f"{warehouse}/{t}")
+              for t in ("institutions", "job_listings", "warn_events", "employment_projections")]
+    inputs += [spark.read.parquet(f"{lookups_folder}/{t}_groups.parquet") for t in ("category", "industry", "title")]
+    models.roi_outlook_mart_df(*inputs).write.mode("overwrite").parquet(f"{warehouse}/roi_outlook_mart")
+    pages = spark.read.schema(INSTITUTION_PAGES).parquet(f"{landing_root}/institution_pages*")
     history.snapshot_pulls(spark, pages, f"{warehouse}/institution_history")
-    results = model_tests.run_model_tests_df(inst, jobs, warn, proj, cat, ind, titles)
+    results = model_tests.run_model_tests_df(*inputs, mart=spark.read.parquet(f"{warehouse}/roi_outlook_mart"))
     return model_tests.enforce(results) if enforce_tests else results

@@ -1,7 +1,15 @@
-"""Streaming jobs over landed pages, adverts and layoff notices."""
+"""Streaming jobs over landed pages, adverts and layoff notices.
+
+No job keeps state between micro-batches.  Each batch is reduced on its own
+and written to its own partition of a parts table, and the parts are combined
+when they are read.  So a late row counts like any other, however late it is,
+and a batch that runs again after a stop replaces its own part.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,16 +23,16 @@ from careerscope.plans.loads import layoff_batch
 from careerscope.sources.schemas import (
     JOB_KEY, JOB_LENGTH_LIMITS, JOB_LISTINGS, JOB_NOT_NULL, JOB_PAGES, LAYOFF_KEY, WARN_EVENTS, WARN_NOTICES,
 )
-from careerscope.sources.writers import publish
-from careerscope.streaming.sinks import VersionedTable
+from careerscope.sources.tables import read_parquet_table
+from careerscope.sources.writers import ensure_table, publish
 
 
-def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None):
-    """A stream of the Parquet files landing in ``folder``, oldest first."""
+def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None):
+    """A stream of the Parquet files landing in ``landing`` (a folder or a glob), oldest first."""
     r = spark.readStream.schema(schema)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    return r.parquet(landing)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:
@@ -33,140 +41,95 @@ def run_available(stream_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-# --- job pages -> adverts table ------------------------------------------------------------
+def write_partition(df: DataFrame, path: str, by: str) -> None:
+    """Write the partitions of ``df``, replacing those of the same value and no others."""
+    publish(df, path, [by], dynamic=True)
+
+
+def stream_parts(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], work_dir: str) -> DataFrame:
+    """``reduce`` applied to each micro-batch; returns the parts of all batches so far."""
+    def process(batch: DataFrame, number: int) -> None:
+        write_partition(reduce(batch).withColumn("batch", F.lit(number)), f"{work_dir}/parts", "batch")
+
+    schema = reduce(stream.sparkSession.createDataFrame([], stream.schema)).schema
+    run_available(stream.writeStream.foreachBatch(process), f"{work_dir}/checkpoint")
+    parts = read_parquet_table(stream.sparkSession, f"{work_dir}/parts", schema)
+    return stream.sparkSession.createDataFrame([], schema) if parts is None else parts.select(schema.fieldNames())
 
-def stream_job_pages_into(spark: SparkSession, landing: str, base_table: str, out_table: str, work_dir: str,
+
+def stream_job_pages_into(spark: SparkSession, landing: str, table: str, work_dir: str,
                           files_per_batch: int | None = None, loaded_at=None) -> DataFrame:
-    """Load job pages into the adverts table as they land; the result equals one batch load.
-
-    Each micro-batch appends its pages to a landed-pages table (deduplicated
-    by page id, so a replayed batch adds nothing) and recomputes the batch of
-    every run date it touches from all pages landed for that date, so the
-    stop at the first empty page and the first-wins deduplication hold over
-    the whole input whatever the split.  The touched dates of ``out_table``
-    are rewritten as ``base_table``'s rows not replaced by the recomputed
-    batch plus that batch; constraint violations go to a quarantine folder.
+    """Load job pages into the adverts table as they land; the result equals one load of all pages.
+
+    Each micro-batch adds its pages to those landed before and recomputes
+    every run date it touches from all pages of that date.  So the stop at a
+    sequence's first empty page and the first-wins deduplication hold over
+    all pages, whatever the split into files.  The date's adverts from before
+    its first page landed are kept aside, as what the pages are merged into.
+    Constraint violations go to ``quarantine``.
     """
-    pages_path = f"{work_dir}/landed_pages"
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        dates = [r.run_date for r in batch.select("run_date").distinct().collect()]  # one row per run date
-        if not dates:
-            return
-        batch.write.mode("append").partitionBy("run_date").parquet(pages_path)
-        landed = spark.read.schema(JOB_PAGES).parquet(pages_path).where(F.col("run_date").isin(dates))
-        jobs = feeds.transform_job_adverts_df(landed, loaded_at)
+    ensure_table(spark, table, JOB_LISTINGS, ["load_date"])
+    pages_path, before_path = f"{work_dir}/pages", f"{work_dir}/before"
+
+    def process(batch: DataFrame, number: int) -> None:
+        dates = {r.run_date for r in batch.select("run_date").distinct().collect()}  # one row per run date
+        landed = read_parquet_table(spark, pages_path, JOB_PAGES)
+        known = {r.run_date for r in landed.select("run_date").distinct().collect()} if landed is not None else set()
+        listings = spark.read.schema(JOB_LISTINGS).parquet(table)
+        write_partition(listings.where(F.col("load_date").isin([*(dates - known)])), before_path, "load_date")
+        batch.write.mode("append").partitionBy("run_date").parquet(pages_path)  # a page landed twice counts once
+        pages = spark.read.schema(JOB_PAGES).parquet(pages_path).where(F.col("run_date").isin([*dates]))
+        jobs = feeds.transform_job_adverts_df(pages, loaded_at)
         valid, rejected = split_by_constraints(jobs, JOB_NOT_NULL, JOB_LENGTH_LIMITS)
-        rejected.select("job_id", "load_date", "violations").write.mode("overwrite").parquet(
-            f"{work_dir}/quarantine/epoch={epoch}")
-        base = spark.read.schema(JOB_LISTINGS).parquet(base_table).where(F.col("load_date").isin(dates))
-        merged = upsert(base, valid, JOB_KEY)
-        staging = f"{work_dir}/staging/epoch={epoch}"
-        merged.write.mode("overwrite").partitionBy("load_date").parquet(staging)
-        publish(spark.read.schema(JOB_LISTINGS).parquet(staging), out_table, ["load_date"], dynamic=True)
+        write_partition(rejected.select("job_id", "load_date", "violations"), f"{work_dir}/quarantine", "load_date")
+        before = spark.read.schema(JOB_LISTINGS).parquet(before_path).where(F.col("load_date").isin([*dates]))
+        write_partition(upsert(before, valid, JOB_KEY), table, "load_date")
 
     stream = landed_stream(spark, landing, JOB_PAGES, files_per_batch)
     run_available(stream.writeStream.foreachBatch(process), f"{work_dir}/checkpoint")
-    return spark.read.schema(JOB_LISTINGS).parquet(out_table)
-
+    return spark.read.schema(JOB_LISTINGS).parquet(table)
 
-# --- layoff notices -> layoff table ----------------------------------------------------------
 
-def stream_layoff_notices_into(spark: SparkSession, landing: str, base_table: str, work_dir: str,
+def stream_layoff_notices_into(spark: SparkSession, landing: str, base: DataFrame, work_dir: str,
                                files_per_batch: int | None = None, loaded_at=None) -> DataFrame:
-    """Merge landing notice files into the layoff table, NULL-safe, one version per batch."""
-    base = spark.read.schema(WARN_EVENTS).parquet(base_table)
-    table = VersionedTable(spark, f"{work_dir}/warn_events", WARN_EVENTS, initial=base)
-    counts = f"{work_dir}/batch_counts"
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        b = layoff_batch(batch, loaded_at)
-        table.apply(b, epoch, lambda cur, new: upsert(cur, new, LAYOFF_KEY, null_safe=True))
-        spark.createDataFrame([(epoch, batch.count())], "epoch long, notices long").write.mode(
-            "overwrite").json(f"{counts}/e{epoch:09d}")
-
-    stream = landed_stream(spark, landing, WARN_NOTICES, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(process), f"{work_dir}/checkpoint")
-    return table.read()
+    """The layoff table ``base`` with all notices landed so far merged in, NULL-safe, the last one winning."""
+    notices = stream_parts(landed_stream(spark, landing, WARN_NOTICES, files_per_batch), lambda b: b, work_dir)
+    return upsert(base.select(WARN_EVENTS.fieldNames()), layoff_batch(notices, loaded_at), LAYOFF_KEY, null_safe=True)
 
 
-# --- weekly counts ---------------------------------------------------------------------------------
-
 def stream_weekly_category_counts_into(spark: SparkSession, landing: str, work_dir: str,
-                                       lateness: str = "30 days", files_per_batch: int | None = None) -> DataFrame:
-    """Adverts per category in Monday-aligned weekly windows of extraction time.
-
-    State is per (window, category, job_id) and bounded by a watermark on
-    ``extracted_at``; windows are updated in place as late rows arrive, and
-    the final counts aggregate the per-advert partials.
-    """
-    partials_schema = T.StructType([
-        T.StructField("category", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("job_id", T.StringType()), T.StructField("rows", T.LongType()),
-        T.StructField("salaried", T.LongType()),
-    ])
-    table = VersionedTable(spark, f"{work_dir}/partials", partials_schema)
-    s = landed_stream(spark, landing, JOB_LISTINGS, files_per_batch).where(F.col("extracted_at").isNotNull())
-    s = s.withColumn("__t", F.col("extracted_at").cast("timestamp")).withWatermark("__t", lateness)
-    agg = s.groupBy(F.window("__t", "7 days", "7 days", "4 days").alias("w"), "category", "job_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("salary_avg").alias("salaried"))
-    agg = agg.select("category", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "job_id",
-                     "rows", "salaried")
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        table.apply(batch, epoch, lambda cur, b: upsert(cur, b, ["category", "window_start", "job_id"],
-                                                        null_safe=True))
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(process), f"{work_dir}/checkpoint")
-    return table.read().groupBy("category", "window_start").agg(
+                                       files_per_batch: int | None = None) -> DataFrame:
+    """Adverts per category in weekly windows of extraction time that start on Mondays."""
+    def reduce(b: DataFrame) -> DataFrame:
+        week = F.date_trunc("week", "extracted_at").cast("timestamp_ntz")
+        return b.where("extracted_at is not null").groupBy("category", week.alias("window_start"), "job_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.count("salary_avg").alias("salaried"))
+
+    parts = stream_parts(landed_stream(spark, landing, JOB_LISTINGS, files_per_batch), reduce, work_dir)
+    return parts.groupBy("category", "window_start").agg(
         F.sum("rows").alias("adverts"), F.count_distinct("job_id").alias("distinct_adverts"),
         F.sum("salaried").alias("salaried"))
 
 
 def stream_weekly_layoffs_by_state_into(spark: SparkSession, landing: str, work_dir: str,
                                         files_per_batch: int | None = None) -> DataFrame:
-    """Notices and workers per (state, week of effective date), updated as notice files land."""
-    schema = T.StructType([
-        T.StructField("state", T.StringType()), T.StructField("week_start", T.TimestampNTZType()),
-        T.StructField("notices", T.LongType()), T.StructField("workers", T.LongType()),
-    ])
-    table = VersionedTable(spark, f"{work_dir}/weekly", schema)
-    typed = feeds.transform_layoff_notices_df(landed_stream(spark, landing, WARN_NOTICES, files_per_batch))
-    agg = typed.where(F.col("state").isNotNull() & F.col("effective_date").isNotNull()).groupBy(
-        "state", week_start(F.col("effective_date")).alias("week_start")).agg(
-        F.count(F.lit(1)).alias("notices"), F.sum("number_of_workers").alias("workers"))
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        table.apply(batch, epoch, lambda cur, b: upsert(cur, b, ["state", "week_start"]))
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(process), f"{work_dir}/checkpoint")
-    return table.read()
+    """Notices and workers per (state, week of effective date)."""
+    def reduce(b: DataFrame) -> DataFrame:
+        typed = feeds.transform_layoff_notices_df(b).where("state is not null and effective_date is not null")
+        return typed.groupBy("state", week_start(F.col("effective_date")).alias("week_start")).agg(
+            F.count(F.lit(1)).alias("notices"), F.sum("number_of_workers").alias("workers"))
 
-
-# --- first-seen adverts --------------------------------------------------------------------------------
-
-FIRST_SEEN = ["job_id", "first_load_date", "job_title", "company", "category", "state", "salary_avg"]
+    parts = stream_parts(landed_stream(spark, landing, WARN_NOTICES, files_per_batch), reduce, work_dir)
+    return parts.groupBy("state", "week_start").agg(F.sum("notices").alias("notices"), F.sum("workers").alias("workers"))
 
 
 def stream_first_seen_adverts_into(spark: SparkSession, landing: str, work_dir: str,
                                    files_per_batch: int | None = None) -> DataFrame:
-    """Each advert once, with the values of its earliest listing.
-
-    Deduplication state is the result table itself: each batch keeps, per
-    job_id, the earliest of the stored row and the batch's rows, so the
-    outcome does not depend on how the stream is split or ordered.
-    """
-    schema = T.StructType([T.StructField(c, JOB_LISTINGS[c if c != "first_load_date" else "load_date"].dataType)
-                           for c in FIRST_SEEN])
-    table = VersionedTable(spark, f"{work_dir}/first_seen", schema)
-
-    def merge(cur: DataFrame, b: DataFrame) -> DataFrame:
-        rows = b.select("job_id", F.col("load_date").alias("first_load_date"), *FIRST_SEEN[2:])
-        return keep_first(cur.unionByName(rows), ["job_id"], ["first_load_date"])
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        table.apply(batch, epoch, merge)
-
-    stream = landed_stream(spark, landing, JOB_LISTINGS, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(process), f"{work_dir}/checkpoint")
-    return table.read()
+    """Each advert once, with the values of its earliest listing, however the stream is split or ordered."""
+    def reduce(b: DataFrame) -> DataFrame:
+        rows = b.select("job_id", F.col("load_date").alias("first_load_date"), "job_title", "company", "category",
+                        "state", "salary_avg")
+        return keep_first(rows, ["job_id"], ["first_load_date"])
+
+    parts = stream_parts(landed_stream(spark, landing, JOB_LISTINGS, files_per_batch), reduce, work_dir)
+    return keep_first(parts, ["job_id"], ["first_load_date"])

@@ -125,7 +125,7 @@ class Pieces:
         found: list[list[int]] = [[]] * len(words)
         for size in np.unique(sizes[sizes > 0]):
             rows = np.flatnonzero(sizes == size)
-            step = max(1, 500_000 // int(size))
+            step = max(1, 150_000 // int(size))
             for at in range(0, len(rows), step):
                 some = rows[at:at + step]
                 for row, ids in zip(some, self._encode_equal([words[r] for r in some], int(size))):
@@ -175,7 +175,7 @@ class Pieces:
 def _worker(model: bytes) -> tuple[Pieces, WordIds]:
     """A worker keeps the model's tables and the words it knows from task to task."""
     pieces = Pieces(model)
-    return pieces, WordIds(pieces.encode)
+    return pieces, WordIds(pieces.encode, max_words=200_000)
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:

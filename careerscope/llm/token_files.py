@@ -103,7 +103,7 @@ def encoded(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition)
-        for b in slices(batches, "text"):
+        for b in slices(batches, "text", 4 << 20):
             words = pc.ascii_split_whitespace(pc.fill_null(b.column("text"), ""))
             ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encode(words)]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])

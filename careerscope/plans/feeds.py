@@ -29,6 +29,7 @@ from careerscope.sources.pages import (
 )
 from careerscope.sources.schemas import JOB_LISTINGS, PROJECTION_CSV_FIELDS, WARN_CSV_FIELDS
 from careerscope.sources.tables import Tables
+from careerscope.sources.workspace import written
 
 JOB_SEQUENCE = ["run_date", "search_area", "category"]
 
@@ -171,7 +172,12 @@ def split_strict_adverts(extracted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def strict_advert_validation_df(job_pages: DataFrame) -> DataFrame:
-    valid, rejected = split_strict_adverts(extract_job_adverts_df(job_pages))
+    return strict_counts(extract_job_adverts_df(job_pages))
+
+
+def strict_counts(extracted: DataFrame) -> DataFrame:
+    """Valid and rejected adverts per run, and why they were rejected."""
+    valid, rejected = split_strict_adverts(extracted)
     v = valid.groupBy("run_date").agg(F.count(F.lit(1)).alias("valid_count"))
     r = rejected.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rejected_count"),
@@ -293,7 +299,10 @@ def job_page_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_advert_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return strict_advert_validation_df(Tables(spark, folder).job_pages)
+    """Counts per run; the rejected adverts themselves are written to ``rejected_adverts-*`` in the shared folder."""
+    extracted = written(extract_job_adverts_df(Tables(spark, folder).job_pages), "extracted_adverts")
+    written(split_strict_adverts(extracted)[1], "rejected_adverts")
+    return strict_counts(extracted)
 
 
 def extract_institutions(spark: SparkSession, folder: str) -> DataFrame:

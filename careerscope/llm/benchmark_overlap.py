@@ -160,28 +160,30 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, window: int =
                 found = [automaton.match(t) for t in utf8(b, "text")]
                 counts, spans, names = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays([
-                    b.column("doc_id"), pa.array(counts, pa.int64()),
+                    b.column("doc_id"), b.column("text_hash"), pa.array(counts, pa.int64()),
                     pa.array([[{"start": s, "end": e} for s, e in x] for x in spans],
                              pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    pa.array(names, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
+                    pa.array(names, pa.list_(pa.string()))], ["doc_id", "text_hash", "n_words", "spans", "items"])
         return run
 
-    parts = [documents.select("doc_id", "text").mapInArrow(matcher(k), f"doc_id {kind}, {_MATCHES}")
-             for k in range(blocks)]
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    parts = [texts.mapInArrow(matcher(k), f"doc_id {kind}, text_hash bigint, {_MATCHES}") for k in range(blocks)]
     if blocks == 1:
-        return parts[0]
+        return parts[0].drop("text_hash")
     both = parts[0]
     for p in parts[1:]:
         both = both.union(p)
-    joined = both.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+    # Rows that repeat id and text have equal matches; they are merged once and then repeated again.
+    joined = both.groupBy("doc_id", "text_hash").agg(
+        (F.count("*") / blocks).cast("int").alias("copies"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     merged = """aggregate(spans, cast(array() as array<struct<start: int, end: int>>), (kept, s) ->
         if(size(kept) > 0 and element_at(kept, -1).end >= s.start,
            concat(slice(kept, 1, size(kept) - 1), array(named_struct(
                'start', element_at(kept, -1).start, 'end', greatest(element_at(kept, -1).end, s.end)))),
            concat(kept, array(s))))"""
-    return joined.withColumn("spans", F.expr(merged))
+    rows = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return rows.select("doc_id", "n_words", F.expr(merged).alias("spans"), "items")
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:

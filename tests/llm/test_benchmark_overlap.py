@@ -64,3 +64,12 @@ def test_empty_tables(spark, documents):
     nothing = spark.createDataFrame([], "item_id string, text string")
     assert [r.n_hit for r in overlap.contaminated_documents(documents(["some text"]), nothing).collect()] == [0]
     assert overlap.contaminated_documents(documents(["x"]).limit(0), nothing).count() == 0
+
+
+def test_repeated_rows_stay_whatever_the_number_of_automata(spark, documents):
+    texts, items = _case()
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    table = documents([(7, items[2][1]), (7, items[2][1]), (7, "another text"), (None, "a"), (None, "b c")])
+    rows = lambda **limit: sorted((r.doc_id or 0, r.n_words, len(r.spans)) for r in overlap.benchmark_overlaps(
+        table, benchmark, **limit).collect())
+    assert len(rows()) == 5 and rows() == rows(automaton_chars=300)

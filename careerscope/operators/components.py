@@ -63,12 +63,19 @@ def chain_intervals(df: DataFrame, keys: list[str], start: str, end: str, gap_da
     Intervals [s, e] and [s', e'] link when s' <= e + gap and s <= e' + gap;
     the components of this interval graph are runs of the sweep in start
     order that never open a gap wider than ``gap_days`` after the running
-    maximum end.  The group id is the least item of the run.
+    maximum end.  The group id is the least item of the run.  Equal
+    intervals of a key are folded before the sweep, so a key with very many
+    items is sorted by its distinct intervals only.
     """
-    w = Window.partitionBy(*keys).orderBy(start, item)
+    whole = [*keys, start, end]
+    folded = df.groupBy(*whole).agg(F.min(item).alias("__least"), F.count("*").alias("__items"))
+    w = Window.partitionBy(*keys).orderBy(start, end)
     prev_end = F.max(F.col(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
     new_run = prev_end.isNull() | (F.col(start) > F.date_add(prev_end, gap_days))
-    marked = df.withColumn("__new", new_run.cast("int"))
+    marked = folded.withColumn("__new", new_run.cast("int"))
     numbered = marked.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     g = Window.partitionBy(*keys, "__run")
-    return numbered.select(item, F.min(item).over(g).alias("group_id"), F.count(F.lit(1)).over(g).alias("group_size"))
+    runs = numbered.select(*[F.col(c).alias(f"__{c}") for c in whole], F.min("__least").over(g).alias("group_id"),
+                           F.sum("__items").over(g).alias("group_size"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in whole]
+    return df.join(runs, same).select(item, "group_id", "group_size")

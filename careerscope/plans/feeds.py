@@ -49,15 +49,20 @@ def classify_job_pages(job_pages: DataFrame) -> DataFrame:
 
     Adds ``adverts`` (array or NULL), ``n_adverts``, ``is_empty`` (status 200
     and no adverts) and ``after_stop`` (page later than the sequence's first
-    empty page).  The stop page is a small per-sequence aggregate joined back,
-    which the planner broadcasts, so page bodies are not shuffled.
+    empty page).  Bodies are parsed once, into a table in the shared folder.
+    Repeated pages and stop pages are found from its narrow columns and
+    joined back; both are small, so adverts are not shuffled.
     """
-    pages = job_pages.dropDuplicates(["page_id"])
-    parsed = pages.withColumn("adverts", parse_advert_page(F.col("body"))).drop("body")
+    parsed = job_pages.withColumn("adverts", parse_advert_page(F.col("body"))).drop("body")
     parsed = parsed.withColumn("n_adverts", advert_count(F.col("adverts")))
     parsed = parsed.withColumn("is_empty", (F.col("status") == 200) & (F.col("n_adverts") == 0))
+    parsed = written(parsed.withColumn("__copy", F.monotonically_increasing_id()), "parsed_pages")
     stops = first_stop_page(parsed, JOB_SEQUENCE, F.col("is_empty"))
-    out = parsed.join(stops, JOB_SEQUENCE, "left")
+    repeated = parsed.groupBy(F.col("page_id").alias("__page_id")).agg(
+        F.min("__copy").alias("__first"), F.count("*").alias("__copies")).where("__copies > 1")
+    once = parsed.join(repeated, F.col("page_id").eqNullSafe(F.col("__page_id")), "left").where(
+        "__first is null or __copy = __first").drop("__copy", "__page_id", "__first", "__copies")
+    out = once.join(stops, JOB_SEQUENCE, "left")
     after = F.coalesce(F.col("page") > F.col("__stop_page"), F.lit(False))
     return out.withColumn("after_stop", after).drop("__stop_page")
 
@@ -120,8 +125,12 @@ def clean_adverts(kept: DataFrame, loaded_at=None) -> DataFrame:
 
 
 def transform_job_adverts_df(job_pages: DataFrame, loaded_at=None) -> DataFrame:
+    return advert_batch(extract_job_adverts_df(job_pages), loaded_at)
+
+
+def advert_batch(extracted: DataFrame, loaded_at=None) -> DataFrame:
     """The cleaned, deduplicated daily batch, one row per (job_id, load_date)."""
-    cleaned = clean_adverts(keep_first_advert_per_run(extract_job_adverts_df(job_pages)), loaded_at)
+    cleaned = clean_adverts(keep_first_advert_per_run(extracted), loaded_at)
     return nullify_string_columns(cleaned, nullify_job_placeholder)
 
 

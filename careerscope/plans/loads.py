@@ -38,7 +38,9 @@ from careerscope.sources.schemas import (
 )
 from careerscope.sources.tables import Tables
 from careerscope.sources.workspace import new_run_dir
-from careerscope.sources.writers import ensure_table, publish, write_csv_export, write_json_lines
+from careerscope.sources.writers import (
+    create_catalog_table, ensure_table, publish, write_csv_export, write_json_lines,
+)
 
 
 @dataclass
@@ -105,7 +107,7 @@ def load_jobs_into(spark: SparkSession, job_pages: DataFrame, table_path: str, w
 
     # The cleaned batch feeds three outputs; it is written once (which also
     # cuts its lineage) instead of being recomputed, entity decoding included.
-    feeds.transform_job_adverts_df(job_pages, loaded_at).write.mode("errorifexists").parquet(f"{work_dir}/batch")
+    feeds.advert_batch(extracted, loaded_at).write.mode("errorifexists").parquet(f"{work_dir}/batch")
     batch = spark.read.schema(JOB_LISTINGS).parquet(f"{work_dir}/batch")
     write_csv_export(batch, f"{work_dir}/export_csv")
     valid, rejected = split_by_constraints(batch, JOB_NOT_NULL, JOB_LENGTH_LIMITS)
@@ -265,6 +267,36 @@ def load_projections(spark: SparkSession, folder: str) -> DataFrame:
                                  f"{run}/employment_projections", run).table
 
 
+RAW_TABLES = {"job_listings": JOB_LISTINGS, "institutions": INSTITUTIONS, "warn_events": WARN_EVENTS,
+              "employment_projections": EMPLOYMENT_PROJECTIONS}
+
+
+def publish_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw tables in the catalog's current database and describe their columns as read back.
+
+    A table is created if absent and its rows are replaced, so a second run
+    gives the same tables.
+    """
+    run, database, found = new_run_dir(spark, "raw_tables"), spark.catalog.currentDatabase(), None
+    for name, schema in RAW_TABLES.items():
+        table = f"{database}.{name}"
+        create_catalog_table(spark, table, schema, f"{run}/{name}")
+        getattr(Tables(spark, folder), name).select(schema.fieldNames()).write.insertInto(table, overwrite=True)
+        part = describe_columns(spark.table(table), name)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def describe_columns(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: its type, comment, and the table's rows in all and with a value there; one scan."""
+    columns = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                        F.lit(f.dataType.simpleString()).alias("data_type"),
+                        F.lit(f.metadata.get("comment", "")).alias("description"),
+                        F.count("*").alias("total_rows"), F.count(F.col(f.name)).alias("filled_rows"))
+               for f in table.schema.fields]
+    return table.agg(F.array(*columns).alias("c")).select(F.inline("c"))
+
+
 def job_extract_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the extract as JSON Lines partitioned by run date, and its per-date advert count."""
     run = new_run_dir(spark, "job_extract")

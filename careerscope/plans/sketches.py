@@ -2,14 +2,11 @@
 
 * quartiles: ``percentile_approx`` (a mergeable quantile sketch per group);
 * distinct counts: HyperLogLog++ (``approx_count_distinct``);
-* heavy hitters: Misra-Gries summaries, one per partition with at most
-  ``k`` counters, merged by summing; each estimate undercounts by at most
-  N / (k + 1), which bounds the error of every reported share.
+* heavy hitters: ``approx_top_k`` (a mergeable frequent-items sketch).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,38 +30,16 @@ def approx_distinct_companies_by_state_df(jobs: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def _misra_gries(column: str, k: int):
-    def summarise(batches):
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for item, c in pdf[column].value_counts(dropna=True).items():
-                counts[item] = counts.get(item, 0) + int(c)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {i: c - cut for i, c in counts.items() if c > cut}
-        items = list(counts)
-        yield pd.DataFrame({"item": pd.Series(items + [None], dtype=object),
-                            "count": pd.Series([counts[i] for i in items] + [total], dtype="int64"),
-                            "is_total": [False] * len(items) + [True]})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float, tracked: int = 10_000) -> DataFrame:
     """Items holding at least ``min_share`` of rows, with their estimated share.
 
-    Estimates undercount by at most 1 / (k + 1) of the rows, so reporting
-    items whose estimate reaches ``min_share - 1 / (k + 1)`` includes every
-    true heavy hitter and nothing below that bound.
+    The sketch overcounts an item by at most about 3.5 / ``tracked`` of the
+    rows, so every true heavy hitter is found and none far below.
     """
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, k), "item string, count long, is_total boolean")
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").agg(F.sum("count").alias("n"))
-    est = merged.where(~F.col("is_total")).crossJoin(F.broadcast(total))  # one-row side
-    share = (F.col("count") / F.col("n")).alias("share_estimate")
-    return est.select(F.col("item").alias(column), share).where(F.col("share_estimate") >= min_share - 1.0 / (k + 1))
+    top = F.expr(f"approx_top_k(`{column}`, {int(2 / min_share)}, {tracked}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(F.count("*").alias("n"), top.alias("top")).select("n", F.explode("top").alias("t"))
+    return found.select(F.col("t.item").alias(column), (F.col("t.count") / F.col("n")).alias("share_estimate")).where(
+        F.col("share_estimate") >= min_share)
 
 
 def approx_top_employers_df(jobs: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -116,6 +116,8 @@ PROJECTION_KEY = ("occupation_code", "job_title")
 
 # Column comments of the raw tables, written into the DDL.
 COMMENTS = {
+    "job_id": "the job board's id of the advert; one row per load date",
+    "category": "category of the advert, else the one requested",
     "federal_grants": "median net price (consumer overall median), as the feed maps it",
     "loans_amount": "median net price by predominant degree, as the feed maps it",
     "load_date": "run date of the daily load; partition column",

@@ -11,6 +11,9 @@ from careerscope.sources.schemas import ddl
 from careerscope.sources.tables import read_parquet_table
 
 
+TABLE_COMMENTS = {"job_listings": "Job adverts, one row per advert and load date"}
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: Sequence[str] = ()) -> DataFrame:
     """Create an empty Parquet table with the declared schema if ``path`` holds none; return it."""
@@ -26,9 +29,11 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
 
 def create_catalog_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
                          partition_by: Sequence[str] = ()) -> None:
-    """CREATE TABLE IF NOT EXISTS over a Parquet location, with column comments."""
+    """CREATE TABLE IF NOT EXISTS over a Parquet location, with table and column comments."""
     part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet{part} LOCATION '{path}'")
+    text = TABLE_COMMENTS.get(name.split(".")[-1])
+    comment = f" COMMENT '{text}'" if text else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet{part} LOCATION '{path}'{comment}")
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:

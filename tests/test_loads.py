@@ -92,3 +92,14 @@ def test_snapshot_has_one_open_version_per_institution(spark, data_root):
     assert per_id.where("open != 1").count() == 0
     assert h.select("scd_id").distinct().count() == h.count()
     assert h.where(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))).count() == 0
+
+
+def test_raw_tables_are_published_once_and_described(spark, sf0001):
+    first = loads.publish_raw_tables(spark, sf0001).collect()
+    assert sorted(first) == sorted(loads.publish_raw_tables(spark, sf0001).collect())
+    found = {(r.table_name, r.column_name): r for r in first}
+    assert len(found) == sum(len(s) for s in loads.RAW_TABLES.values())
+    jobs = spark.read.parquet(f"{sf0001}/job_listings.parquet")
+    stamp, pay = found["job_listings", "extracted_at"], found["job_listings", "salary_avg"]
+    assert stamp.data_type == "timestamp_ntz" and pay.description and found["job_listings", "job_id"].description
+    assert (pay.total_rows, pay.filled_rows) == (jobs.count(), jobs.where("salary_avg is not null").count())

@@ -20,10 +20,12 @@ step 5, leaving the target as it was.  The adverts table is partitioned by
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from careerscope.functions.text import nullify_na_tokens, nullify_string_columns
 from careerscope.operators.dedupe import keep_last
@@ -34,9 +36,9 @@ from careerscope.operators.quality import (
 from careerscope.plans import feeds, reports
 from careerscope.sources.schemas import (
     EMPLOYMENT_PROJECTIONS, INSTITUTION_KEY, INSTITUTIONS, JOB_KEY, JOB_LENGTH_LIMITS, JOB_LISTINGS,
-    JOB_NOT_NULL, LAYOFF_KEY, PROJECTION_KEY, WARN_EVENTS,
+    JOB_NOT_NULL, LAYOFF_KEY, PROJECTION_CSV_FIELDS, PROJECTION_KEY, WARN_CSV_FIELDS, WARN_EVENTS,
 )
-from careerscope.sources.tables import Tables
+from careerscope.sources.tables import Tables, read_csv_feed
 from careerscope.sources.workspace import new_run_dir
 from careerscope.sources.writers import (
     create_catalog_table, ensure_table, publish, write_csv_export, write_json_lines,
@@ -139,14 +141,24 @@ def load_institutions_into(spark: SparkSession, institution_pages: DataFrame, ta
     Applying the pulls in order equals one merge of each id's row from the
     latest pull containing it, which is what is computed.
     """
-    work_dir = _attempt(work_dir)
-    target = ensure_table(spark, table_path, INSTITUTIONS)
     extracted = feeds.extract_institutions_df(institution_pages)
     per_pull = extracted.groupBy("pull_date").count()
     pulls = institution_pages.select("pull_date").distinct().join(per_pull, "pull_date", "left")
     skipped = [str(r.pull_date) for r in pulls.where(F.coalesce("count", F.lit(0)) == 0).collect()]
-    batches = feeds.institution_batches(extracted)
-    latest = keep_last(batches, ["institution_id"], ["pull_date"])
+    result = merge_institutions(spark, extracted, table_path, work_dir, loaded_at)
+    table = result.table
+    result.reports = {"range_profile": reports.institution_range_profile_df(table).first().asDict(),
+                      "null_profile": reports.institution_null_profile_df(table).first().asDict()}
+    result.skipped = skipped
+    return result
+
+
+def merge_institutions(spark: SparkSession, extracted: DataFrame, table_path: str, work_dir: str,
+                       loaded_at=None) -> LoadResult:
+    """Merge extracted institution records by id, each id's row from its latest pull."""
+    work_dir = _attempt(work_dir)
+    target = ensure_table(spark, table_path, INSTITUTIONS)
+    latest = keep_last(feeds.institution_batches(extracted), ["institution_id"], ["pull_date"])
     batch = latest.select(*[c for c in INSTITUTIONS.fieldNames() if c != "load_timestamp"],
                           _stamp(loaded_at).alias("load_timestamp"))
     require_rows(batch.limit(1).count(), "institution pulls")
@@ -155,9 +167,7 @@ def load_institutions_into(spark: SparkSession, institution_pages: DataFrame, ta
                                  not_null=["institution_id"])
     publish(staged, table_path)
     table = spark.read.schema(INSTITUTIONS).parquet(table_path)
-    rep = {"range_profile": reports.institution_range_profile_df(table).first().asDict(),
-           "null_profile": reports.institution_null_profile_df(table).first().asDict()}
-    return LoadResult(table, n, rep, {"staging": f"{work_dir}/staging"}, skipped)
+    return LoadResult(table, n, outputs={"staging": f"{work_dir}/staging"})
 
 
 # --- layoffs -----------------------------------------------------------------------------------
@@ -216,6 +226,58 @@ def load_projections_into(spark: SparkSession, projection_rows: DataFrame, table
                       {"staging": f"{work_dir}/staging", "export_csv": f"{work_dir}/export_csv"})
 
 
+# --- landed CSV files ---------------------------------------------------------------------------------
+
+@dataclass(frozen=True)
+class CsvFeed:
+    """How a feed's CSV files are read, reduced to a batch and merged."""
+
+    columns: tuple[str, ...]
+    schema: T.StructType
+    key: tuple[str, ...]
+    batch: Callable[[DataFrame], DataFrame]
+    load: Callable[..., LoadResult]
+
+
+CSV_FEEDS = {
+    "layoffs": CsvFeed(WARN_CSV_FIELDS, WARN_EVENTS, LAYOFF_KEY, layoff_batch, load_layoffs_into),
+    "projections": CsvFeed(PROJECTION_CSV_FIELDS, EMPLOYMENT_PROJECTIONS, PROJECTION_KEY, projection_batch,
+                           load_projections_into),
+}
+FILE_REPORT = "feed string, source_file string, rows_read bigint, batch_rows bigint, rows_added bigint, rows_replaced bigint"
+
+
+def load_csv_file_into(spark: SparkSession, feed: str, path: str, table_path: str, work_dir: str) -> dict[str, int]:
+    """Merge one CSV file of ``feed`` into its table; count what was read, added and replaced.
+
+    A batch row is new if its key has a NULL part or is not in the table yet.
+    Fields may hold line breaks.  A missing file or header raises before the
+    table is touched.
+    """
+    f, work_dir = CSV_FEEDS[feed], _attempt(work_dir)
+    landed = read_csv_feed(spark, path, list(f.columns), multi_line=True)
+    # Written once: the counts and the merge must see the same records.
+    landed.select("*", F.lit(path).alias("source_file"), F.col("position").alias("line_number"),
+                  F.lit(None).cast("timestamp_ntz").alias("landed_at")).write.parquet(f"{work_dir}/landed")
+    landed = spark.read.parquet(f"{work_dir}/landed")
+    target = ensure_table(spark, table_path, f.schema)
+    batch = f.batch(landed).select(*f.key)
+    known = batch.join(target.select(*f.key), list(f.key), "left_semi").count()
+    counts = {"rows_read": landed.count(), "batch_rows": batch.count()}
+    f.load(spark, landed, table_path, work_dir)
+    return counts | {"rows_added": counts["batch_rows"] - known, "rows_replaced": known}
+
+
+def load_csv_files_into(spark: SparkSession, files: list[tuple[str, str, str]], warehouse: dict[str, str],
+                        work_dir: str) -> DataFrame:
+    """Load (feed, name, path) files one after the other into the tables of ``warehouse``; one row per file."""
+    rows = []
+    for feed, name, path in files:
+        counts = load_csv_file_into(spark, feed, path, warehouse[feed], work_dir)
+        rows.append((feed, name, *counts.values()))
+    return spark.createDataFrame(rows, FILE_REPORT)
+
+
 # --- runners: restore the folder's table into a fresh location, then load -------------------------
 
 def restore(df: DataFrame, schema, path: str, partition_by=()) -> None:

@@ -7,7 +7,7 @@ groups however many adverts an employer or category has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -60,6 +60,28 @@ def hiring_around_layoffs_df(jobs: DataFrame, warn: DataFrame, days: int = 28) -
         ((first >= F.col("first_load")) & (last <= F.col("last_load"))).alias("fully_observed"))
 
 
+def _median(values: Column, size: int) -> Column:
+    ordered = F.array_sort(values)
+    return (ordered[(size - 1) // 2] + ordered[size // 2]) / 2
+
+
+def forecast_category_demand_df(jobs: DataFrame, days: int = 14, recent: int = 7, usual: int = 28) -> DataFrame:
+    """Adverts expected per category on each of the ``days`` after the last load.
+
+    The forecast lies half way between the medians of the ``recent`` and the
+    ``usual`` last load dates: it follows a change of level, and one bulk load
+    does not move it.  A load date without a row of the category counts as 0.
+    """
+    dates = [r.load_date for r in jobs.select("load_date").distinct().orderBy(F.desc("load_date")).limit(usual).collect()]
+    if not dates:
+        return jobs.sparkSession.createDataFrame([], "category string, forecast_date date, postings_forecast double")
+    daily = jobs.groupBy("category").agg(F.array(*[F.count_if(F.col("load_date") == d) for d in dates]).alias("n"))
+    last = [_median(F.slice("n", 1, size), size) for size in (min(recent, len(dates)), len(dates))]
+    ahead = F.sequence(F.date_add(F.lit(dates[0]), 1), F.date_add(F.lit(dates[0]), days))
+    return daily.select("category", F.explode(ahead).alias("forecast_date"),
+                        ((last[0] + last[1]) / 2).alias("postings_forecast"))
+
+
 def degree_requirement_outlook_df(stg_projections: DataFrame) -> DataFrame:
     """Jobs, openings, growth and pay per occupation group and entry education; an occupation counts once."""
     measures = ("occupational_openings_2024_2034_annual_avg", "employment_2024", "employment_2034",
@@ -175,3 +197,7 @@ a AS (SELECT d.category, d.days, count(*) AS at_risk, any_value(d.closed) AS clo
       FROM d JOIN v ON d.category IS NOT DISTINCT FROM v.category AND v.days >= d.days GROUP BY 1, 2)
 SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY category ORDER BY days) AS share_listed FROM a
 """
+
+
+def forecast_category_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_category_demand_df(Tables(spark, folder).job_listings)

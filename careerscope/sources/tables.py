@@ -56,17 +56,21 @@ class Tables:
         return read_table(self.spark, self.folder, name)
 
 
-def read_csv_feed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A landed CSV feed with a header, every field as text, selected by name.
+def read_csv_feed(spark: SparkSession, path: str, columns: list[str], multi_line: bool = False) -> DataFrame:
+    """A landed CSV feed with a header, every field as text, selected by name, and ``position`` to order its records.
 
-    Quotes are escaped by doubling and fields may hold newlines, so the
-    options say so explicitly (Spark's defaults corrupt both).  A missing
+    ``path`` is a file or a folder of parts in name order.  Quotes are escaped
+    by doubling and outer spaces kept.  Spark splits a large file over tasks
+    unless ``multi_line`` says that fields may hold line breaks.  A missing
     file is an error.  Placeholder tokens are left to the feed's own rule.
     """
-    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    df = (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
           .option("inferSchema", False).csv(path))
     present = {c.strip(): c for c in df.columns}
     missing = [c for c in columns if c not in present]
     if missing:
         raise ValueError(f"{path} lacks columns: {', '.join(missing)}")
-    return df.select([F.col(f"`{present[c]}`").alias(c) for c in columns])
+    # Within a task's part of a file the id ascends with the records.
+    position = F.format_string("%s %020d %020d", "_metadata.file_path", "_metadata.file_block_start",
+                               F.monotonically_increasing_id())
+    return df.select(*[F.col(f"`{present[c]}`").alias(c) for c in columns], position.alias("position"))

@@ -36,9 +36,9 @@ def create_catalog_table(spark: SparkSession, name: str, schema: T.StructType, p
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet{part} LOCATION '{path}'{comment}")
 
 
-def write_csv_export(df: DataFrame, path: str) -> None:
+def write_csv_export(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """UTF-8 CSV with a header; quotes escaped by doubling, white space kept."""
-    (df.write.mode("overwrite")
+    (df.write.mode("overwrite").partitionBy(*partition_by)
        .option("header", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))

@@ -1,6 +1,7 @@
 """Merges, loads and history: small made-up batches and properties over the tables."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from careerscope.operators.history import scd2_apply
 from careerscope.operators.merge import upsert
 from careerscope.operators.quality import CheckFailed
 from careerscope.plans import feeds, history, loads
-from careerscope.sources.schemas import JOB_LENGTH_LIMITS, JOB_NOT_NULL
+from careerscope.sources.schemas import INSTITUTION_PAGES, INSTITUTIONS, JOB_LENGTH_LIMITS, JOB_NOT_NULL
 from careerscope.operators.quality import split_by_constraints
 
 
@@ -103,3 +104,40 @@ def test_raw_tables_are_published_once_and_described(spark, sf0001):
     stamp, pay = found["job_listings", "extracted_at"], found["job_listings", "salary_avg"]
     assert stamp.data_type == "timestamp_ntz" and pay.description and found["job_listings", "job_id"].description
     assert (pay.total_rows, pay.filled_rows) == (jobs.count(), jobs.where("salary_avg is not null").count())
+
+
+def _pages(spark, pulls):
+    """One page per pull date with (id, earnings) records; made up for the test."""
+    rows = []
+    for n, (day, records) in enumerate(pulls.items()):
+        found = [{"id": i, "school.name": f"s{i}", "latest.earnings.10_yrs_after_entry.median": e} for i, e in records]
+        rows.append((n, dt.date.fromisoformat(day), "q", 0, 200, dt.datetime(2025, 1, 1), json.dumps({"results": found})))
+    return spark.createDataFrame(rows, INSTITUTION_PAGES)
+
+
+def test_institution_cycle_keeps_tables_between_runs(spark, tmp_path):
+    table, past, work = f"{tmp_path}/institutions", f"{tmp_path}/history", f"{tmp_path}/work"
+    given = [(1, "2025-01-05"), (1, None), (2, "2025-06-01"), (9, "2025-01-01")]
+    spark.createDataFrame(given, "institution_id long, t string").select(
+        *[(F.col("institution_id") if f.name == "institution_id" else F.to_timestamp_ntz("t")
+           if f.name == "load_timestamp" else F.lit(None)).cast(f.dataType).alias(f.name) for f in INSTITUTIONS.fields]
+    ).write.parquet(table)
+    pulls = {"2025-02-01": [(3, 10)], "2025-03-01": [(1, 10), (2, 10), (3, 10)], "2025-04-01": [], "2025-05-01": [(3, 10)]}
+
+    def run(*days):
+        out = history.run_institution_cycle(spark, _pages(spark, {d: pulls[d] for d in days}), table, past, work)
+        assert out.columns == [*INSTITUTIONS.fieldNames(), "valid_from", "valid_to"]
+        return sorted((r.institution_id, str(r.valid_from)[:10], str(r.valid_to)[:10]) for r in out.collect())
+
+    first = run("2025-02-01")
+    assert first == [(1, "2025-01-05", "None"), (1, "None", "None"), (2, "2025-06-01", "None"), (3, "2025-02-01", "None"),
+                     (9, "2025-01-01", "None")]
+    # A run that stopped after its merge is run again.
+    pages = _pages(spark, {"2025-03-01": pulls["2025-03-01"]})
+    loads.merge_institutions(spark, feeds.extract_institutions_df(pages), table, work, dt.date(2025, 3, 1))
+    wanted = [(1, "2025-01-05", "2025-03-01"), (1, "2025-03-01", "None"), (1, "None", "2025-03-01"),
+              (2, "2025-06-01", "None"), (3, "2025-02-01", "2025-03-01"), (3, "2025-03-01", "2025-05-01"),
+              (3, "2025-05-01", "None"), (9, "2025-01-01", "None")]
+    assert run(*pulls) == wanted
+    assert run(*pulls) == wanted == run("2025-05-01")
+    assert spark.read.parquet(table).count() == 4

@@ -11,14 +11,18 @@ documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 
 from careerscope.llm.arrow import utf8
+from careerscope.sources.workspace import written
 
 WINDOW_WORDS = 13
 MIN_SHARE = 1 / 20
@@ -26,6 +30,7 @@ AUTOMATON_CHARS = 1_000_000
 
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _TO_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")  # the same words, with their places
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -186,6 +191,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, window: int =
     return rows.select("doc_id", "n_words", F.expr(merged).alias("spans"), "items")
 
 
+def _hit_words() -> Column:
+    return F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+
+
+def _contaminated(min_share: float) -> Column:
+    return (_hit_words() > 0) & (_hit_words() * round(1 / min_share) >= F.col("n_words"))
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, n_words, n_hit, n_items, items_sha256, contaminated) per document.
 
@@ -193,11 +206,47 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_share
     its words.  ``items_sha256`` is the hash of the item ids found,
     comma-joined.  For odd texts and items see :func:`benchmark_overlaps`.
     """
-    hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
     return benchmark_overlaps(documents, benchmark).select(
-        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256")).withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * round(1 / min_share) >= F.col("n_words")))
+        "doc_id", "n_words", _hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), _contaminated(min_share).alias("contaminated"))
+
+
+@arrow_udf(T.StringType())
+def cut_hits(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without the words in their spans and what stands between these words."""
+    out = []
+    for text, found in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
+        words, kept, at = [m.span() for m in _WORD.finditer(text)], [], 0
+        for s in found:
+            kept.append(text[at:words[s["start"]][0]])
+            at = words[s["end"] - 1][1]
+        out.append(b"".join([*kept, text[at:]]).decode())
+    return pa.array(out, pa.string())
+
+
+def without_overlaps(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """``documents`` without the contaminated ones, and with all hit words cut from the others' texts.
+
+    All columns stay, and texts without hits are as before.  Each row needs a
+    doc_id of its own.  Where the words around a cut make up a new hit, that
+    is cut too.
+    """
+    def hits(of: DataFrame) -> DataFrame:
+        return written(benchmark_overlaps(of, benchmark).where("size(spans) > 0"), "overlaps")
+
+    def clean(of: DataFrame, found: DataFrame) -> DataFrame:
+        return of.join(found, of["doc_id"] == found["doc_id"], "left_anti")
+
+    def cut(of: DataFrame, found: DataFrame) -> DataFrame:
+        rows = of.join(found, of["doc_id"] == found["doc_id"])
+        text = cut_hits(of["text"], found["spans"]).alias("text")
+        return written(rows.select(*[text if c == "text" else of[c] for c in of.columns]), "cut")
+
+    found = hits(documents)
+    kept, rest = clean(documents, found), cut(documents, found.where(~_contaminated(min_share)))
+    while not (found := hits(rest)).isEmpty():
+        kept, rest = kept.unionByName(clean(rest, found)), cut(rest, found)
+    return kept.unionByName(rest)
 
 
 def find_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerscope.llm.benchmark_overlap import contaminated_documents
+from careerscope.llm.benchmark_overlap import without_overlaps
 from careerscope.llm.language_id import UNDETERMINED, held_out, predict_languages
 from careerscope.llm.near_duplicates import near_duplicate_groups
 from careerscope.llm.pieces import encode_pieces, tokenizer_file
@@ -24,6 +24,11 @@ def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.join(gone, documents["doc_id"] == gone["gone"], "left_anti")
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """(row, doc): each row of ``documents`` with a number of its own, written so that it stays the same."""
+    return written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of no language: NULL texts and those without letters."""
     found = predict_languages(docs, docs.where(~held_out()))
@@ -47,10 +52,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return without_repeats(docs)
 
 
-def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents of which a twentieth or more repeats items of the benchmark table."""
-    found = contaminated_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where("contaminated"))
+def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents of which a twentieth or more repeats items of the benchmark table; cuts such passages from the others."""
+    rows = _numbered(docs).select(F.col("row").alias("doc_id"), "doc.text", F.col("doc").dropFields("text").alias("doc"))
+    found = without_overlaps(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(*[F.col(c if c == "text" else f"doc.`{c}`") for c in docs.columns])
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +68,7 @@ STAGES = [
     ("language", keep_known_languages),
     ("near duplicates", keep_one_of_near_duplicates),
     ("repeated passages", cut_repeated_passages),
-    ("benchmark", drop_benchmark_documents),
+    ("benchmark", remove_benchmark_items),
     ("encoding", encode_as_pieces),
 ]
 

@@ -73,3 +73,17 @@ def test_repeated_rows_stay_whatever_the_number_of_automata(spark, documents):
     rows = lambda **limit: sorted((r.doc_id or 0, r.n_words, len(r.spans)) for r in overlap.benchmark_overlaps(
         table, benchmark, **limit).collect())
     assert len(rows()) == 5 and rows() == rows(automaton_chars=300)
+
+
+def test_passages_are_cut_from_documents_that_stay(spark, documents):
+    item = [f"q{i}" for i in range(20)]
+    benchmark = spark.createDataFrame([("i", " ".join(item)), ("short", "só-so x")], "item_id string, text string")
+    filler = "Ein  Wort,\n" * 400
+    # The words around the inner passage make up another one.
+    nested = " ".join([*item[:7], *item, *item[7:14]])
+    texts = [None, "", filler, f"{filler}({', '.join(item[2:18]).upper()})! é só so; X.", f"{filler}{nested} end",
+             f"few words {' '.join(item)}"]
+    got = {r.doc_id: r for r in overlap.without_overlaps(documents(texts), benchmark).collect()}
+    assert {i: r.text for i, r in got.items()} == {
+        0: None, 1: "", 2: filler, 3: f"{filler}()! é .", 4: f"{filler} end"}
+    assert got[3].fingerprint == "own"

@@ -7,7 +7,7 @@ costs a part of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerscope.llm.benchmark_overlap import without_overlaps
@@ -18,45 +18,62 @@ from careerscope.llm.repeated_passages import without_repeats
 from careerscope.sources.workspace import written
 
 
-def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``documents`` but those whose doc_id is in ``ids``; rows without doc_id stay."""
-    gone = written(ids.select(F.col("doc_id").alias("gone")).distinct(), "rejected")
-    return documents.join(gone, documents["doc_id"] == gone["gone"], "left_anti")
-
-
 def _numbered(documents: DataFrame) -> DataFrame:
     """(row, doc): each row of ``documents`` with a number of its own, written so that it stays the same."""
     return written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
 
 
+def _texts(rows: DataFrame, key: str) -> DataFrame:
+    """(doc_id, text, doc): numbered rows with ``key`` as doc_id; ``doc`` holds the other columns."""
+    return rows.select(F.col(key).alias("doc_id"), "doc.text", F.col("doc").dropFields("text").alias("doc"))
+
+
+def _documents(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents of :func:`_texts` again, with their texts as they are now."""
+    return found.select(*[F.col("text" if c == "text" else f"doc.`{c}`") for c in columns])
+
+
+def _without(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows`` but those whose number is in ``numbers``."""
+    gone = written(numbers.toDF("gone"), "rejected")
+    return rows.join(gone, rows["row"] == gone["gone"], "left_anti").select("doc.*")
+
+
+def _place() -> list[Column]:
+    """What orders numbered rows: the doc_id, rows without one last, then the number."""
+    return [F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id"), F.col("row")]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of no language: NULL texts and those without letters."""
-    found = predict_languages(docs, docs.where(~held_out()))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
+    rows = _numbered(docs)
+    found = predict_languages(rows.select(F.col("row").alias("doc_id"), "doc.text"), docs.where(~held_out()))
+    return _without(rows, found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least doc_id of each near-duplicate group; of rows that repeat a doc_id, one."""
-    groups = written(near_duplicate_groups(docs), "groups")
-    kept = _without(docs, groups.where("doc_id <> component_id"))
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    repeated = written(repeated.select("doc_id"), "repeated")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return _without(kept, repeated).unionByName(once)
+    """Keeps one document of each near-duplicate group, that with the least doc_id."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.struct(*_place()).alias("doc_id"), "doc.text"))
+    return _without(rows, groups.where("doc_id.row <> component_id.row").select("doc_id.row"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 50 words and more that an earlier document has; all rows stay."""
-    return without_repeats(docs)
+    count = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if count["rows"] == count["ids"]:
+        return without_repeats(docs)
+    # Rows without a doc_id of their own are told apart by their place in the order.
+    rows = _numbered(docs)
+    places = written(rows.select(*_place()).orderBy("unnamed", "doc_id", "row").select(
+        "row", F.monotonically_increasing_id().alias("place")), "places")
+    return _documents(without_repeats(written(_texts(rows.join(places, "row"), "place"), "placed")), docs.columns)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more repeats items of the benchmark table; cuts such passages from the others."""
-    rows = _numbered(docs).select(F.col("row").alias("doc_id"), "doc.text", F.col("doc").dropFields("text").alias("doc"))
-    found = without_overlaps(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.select(*[F.col(c if c == "text" else f"doc.`{c}`") for c in docs.columns])
+    rows = _texts(_numbered(docs), "row")
+    return _documents(without_overlaps(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), docs.columns)
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 
 
@@ -9,3 +11,27 @@ def test_benchmark_passages_leave_long_documents(spark, documents, tmp_path):
     got = corpus_pipeline.remove_benchmark_items(spark, docs, str(tmp_path))
     assert got.columns == docs.columns
     assert {r.doc_id: r.text for r in got.collect()} == {0: f"{filler} end", 2: "clean"}
+
+
+def _kept(stage, spark, docs, folder=""):
+    return sorted(((r.doc_id, r.text) for r in stage(spark, docs, folder).collect()), key=str)
+
+
+def test_rows_with_null_or_shared_ids_are_judged_by_themselves(spark, documents, tmp_path):
+    rng = random.Random(5)
+    a, b, c = (" ".join(f"w{rng.randrange(10_000)}" for _ in range(80)) for _ in range(3))
+    spark.createDataFrame([(1, c)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    docs = documents([(1, a), (1, "..."), (None, "?"), (None, b)], ["en"] * 4)
+    assert _kept(corpus_pipeline.keep_known_languages, spark, docs) == [(1, a), (None, b)]
+
+    docs = documents([(None, a), (2, a), (2, b), (2, b), (3, a), (None, c), (None, c)])
+    assert _kept(corpus_pipeline.keep_one_of_near_duplicates, spark, docs) == sorted(
+        [(2, a), (2, b), (None, c)], key=str)
+
+    docs = documents([(None, f"{a} tail"), (2, a), (2, f"more {b}"), (5, f"{b} end")])
+    assert _kept(corpus_pipeline.cut_repeated_passages, spark, docs) == sorted(
+        [(None, "tail"), (2, a), (2, f"more {b}"), (5, "end")], key=str)
+
+    docs = documents([(1, a), (1, c), (None, c), (None, b)])
+    assert _kept(corpus_pipeline.remove_benchmark_items, spark, docs, str(tmp_path)) == [(1, a), (None, b)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from careerscope.llm.benchmark_overlap import without_overlaps
 from careerscope.llm.language_id import UNDETERMINED, held_out, predict_languages
 from careerscope.llm.near_duplicates import near_duplicate_groups
-from careerscope.llm.pieces import encode_pieces, tokenizer_file
+from careerscope.llm.pieces import round_trip, tokenizer_file
 from careerscope.llm.repeated_passages import without_repeats
 from careerscope.sources.workspace import written
 
@@ -77,8 +77,8 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, ids): the SentencePiece ids of each text that is left."""
-    return encode_pieces(docs, tokenizer_file())
+    """(doc_id, n_pieces, ids, text): the SentencePiece ids of each text that is left, and the text that they decode to."""
+    return round_trip(docs, tokenizer_file())
 
 
 STAGES = [

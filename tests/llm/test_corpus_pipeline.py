@@ -35,3 +35,8 @@ def test_rows_with_null_or_shared_ids_are_judged_by_themselves(spark, documents,
 
     docs = documents([(1, a), (1, c), (None, c), (None, b)])
     assert _kept(corpus_pipeline.remove_benchmark_items, spark, docs, str(tmp_path)) == [(1, a), (None, b)]
+
+
+def test_encoding_gives_ids_and_the_text_decoded_from_them(spark, documents):
+    got = corpus_pipeline.encode_as_pieces(spark, documents(["Two  words\n", None]), "").collect()
+    assert {r.doc_id: (r.text, len(r.ids) > 0) for r in got} == {0: ("Two  words\n", True), 1: ("", False)}

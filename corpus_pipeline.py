@@ -46,8 +46,11 @@ def _place() -> list[Column]:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of no language: NULL texts and those without letters."""
+    labelled = docs.where(~held_out())
+    if labelled.where("lang is not null and text is not null").isEmpty():  # no language can be learnt
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _numbered(docs)
-    found = predict_languages(rows.select(F.col("row").alias("doc_id"), "doc.text"), docs.where(~held_out()))
+    found = predict_languages(rows.select(F.col("row").alias("doc_id"), "doc.text"), labelled)
     return _without(rows, found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"))
 
 

@@ -40,3 +40,8 @@ def test_rows_with_null_or_shared_ids_are_judged_by_themselves(spark, documents,
 def test_encoding_gives_ids_and_the_text_decoded_from_them(spark, documents):
     got = corpus_pipeline.encode_as_pieces(spark, documents(["Two  words\n", None]), "").collect()
     assert {r.doc_id: (r.text, len(r.ids) > 0) for r in got} == {0: ("Two  words\n", True), 1: ("", False)}
+
+
+def test_unlabelled_documents_with_letters_stay(spark, documents):
+    docs = documents(["Some text", "한", "12 !", "", None])
+    assert _kept(corpus_pipeline.keep_known_languages, spark, docs) == [(0, "Some text"), (1, "한")]

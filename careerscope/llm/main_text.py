@@ -5,9 +5,10 @@ itself sets apart (menus, footers, asides, forms, scripts) or that are named
 so (advert, cookie notice, comments) are left out, and of the rest the
 article, else the main part, else the body is taken.
 
-What a site repeats inside that part is found by counting: each element's
-subtree is hashed, Spark counts on how many pages of the host each hash
-stands, and subtrees that stand on most of the host's pages are deleted.
+What a site repeats is found by counting: each subtree of the whole page is
+hashed, also in menus, adverts and footers, Spark counts on how many pages of
+the host each hash stands, and subtrees that stand on most of the host's
+pages are deleted.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BLOCKS = frozenset("""address article blockquote body center dd details div dl d
     h5 h6 header hgroup hr html li main ol p pre section summary table tbody tfoot thead tr ul""".split())
 DROPPED = frozenset("""aside audio button canvas dialog footer form head iframe math menu nav noscript object script
     search select style svg template textarea title video""".split())
+# Of these, the ones whose text a page does not show.
+UNSHOWN = DROPPED - frozenset("aside button dialog footer form menu nav search".split())
 # Start tags that end an open element of these kinds, as HTML leaves their end tags out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -50,7 +53,10 @@ class PageBlocks(HTMLParser):
         self.blocks: list[str] = []
         self.ranks: list[int] = []
         self.elements: list[tuple[str, int, int]] = []
+        self.left_out: list[str] = []  # the blocks of dropped parts
+        self.left_out_elements: list[tuple[str, int, int]] = []
         self._open: list[tuple[str, int, bool, int]] = []  # tag, first block, dropped, rank
+        self._unshown = 0  # open elements whose text is not shown
         self._text: list[str] = []
         self.feed(html)
         self.close()
@@ -61,16 +67,22 @@ class PageBlocks(HTMLParser):
     def _flush(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append(text)
-                self.ranks.append(self._open[-1][3] if self._open else 0)
+                if self._open and self._open[-1][2]:
+                    self.left_out.append(text)
+                else:
+                    self.blocks.append(text)
+                    self.ranks.append(self._open[-1][3] if self._open else 0)
             self._text = []
 
     def _end(self) -> None:
         tag, first, dropped, _ = self._open[-1]
-        if tag in BLOCKS:
+        if tag in BLOCKS or dropped and (len(self._open) < 2 or not self._open[-2][2]):
             self._flush()
-            if not dropped and len(self.blocks) > first:
-                self.elements.append((tag, first, len(self.blocks)))
+        if tag in BLOCKS:
+            blocks, elements = (self.left_out, self.left_out_elements) if dropped else (self.blocks, self.elements)
+            if len(blocks) > first:
+                elements.append((tag, first, len(blocks)))
+        self._unshown -= tag in UNSHOWN
         self._open.pop()
 
     def _close_open(self, tags: Iterable[str], within: frozenset[str]) -> None:
@@ -107,13 +119,14 @@ class PageBlocks(HTMLParser):
                 rank = max(rank, 1)
         if dropped and (not self._open or not self._open[-1][2]):
             self._flush()
-        self._open.append((tag, len(self.blocks), dropped, rank))
+        self._unshown += tag in UNSHOWN
+        self._open.append((tag, len(self.left_out if dropped else self.blocks), dropped, rank))
 
     def handle_endtag(self, tag: str) -> None:
         self._close_open({tag}, frozenset())
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][2]):
+        if not self._unshown:
             self._text.append(data)
 
     def main_part(self) -> tuple[list[int], list[tuple[int, int, int]]]:
@@ -121,10 +134,23 @@ class PageBlocks(HTMLParser):
         best = max(self.ranks, default=0)
         kept = [i for i, r in enumerate(self.ranks) if r == best]
         inside = set(kept)
-        trees = [(xxhash.xxh3_64_intdigest("\n".join([tag, *self.blocks[first:end]])) - (1 << 63), first, end)
+        trees = [(_tree(tag, self.blocks[first:end]), first, end)
                  for tag, first, end in self.elements if first in inside and end - 1 in inside]
         return kept, trees
 
+    def page_trees(self) -> set[int]:
+        """The hashes of all subtrees of the page.
+
+        In dropped parts only those of several blocks count, as an article's
+        list or heading may well name what a menu names.
+        """
+        return {_tree(tag, self.blocks[first:end]) for tag, first, end in self.elements} | {
+            _tree(tag, self.left_out[first:end]) for tag, first, end in self.left_out_elements if end - first > 1}
+
+
+def _tree(tag: str, blocks: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join([tag, *blocks])) - (1 << 63)
+
 
 def url_host(url: Column) -> Column:
     """The host of a URL, A-Z lower-cased: after the first ``://`` up to ``/``, ``?``, ``#`` or the end; else ''."""
@@ -133,10 +159,10 @@ def url_host(url: Column) -> Column:
 
 
 def subtrees(pages: DataFrame) -> DataFrame:
-    """(page_id, host, tree): the distinct subtree hashes in the main part of each page."""
+    """(page_id, host, tree): the distinct subtree hashes of each page."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "html"):
-            found = [sorted({t[0] for t in PageBlocks(h).main_part()[1]}) for h in texts(b, "html")]
+            found = [sorted(PageBlocks(h).page_trees()) for h in texts(b, "html")]
             yield pa.RecordBatch.from_arrays([b.column("page_id"), b.column("host"), pa.array(
                 found, pa.list_(pa.int64()))], ["page_id", "host", "trees"])
 

@@ -31,3 +31,12 @@ def test_odd_pages(spark):
     assert [got[i] for i in (1, 2, 3, 4, 6, 7)] == ["", "", "plain <text", "a\nb", "deep", "m"]
     assert {got[20 + i] for i in range(12)} == {"the same on all pages"}
     assert main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_templates_are_counted_on_whole_pages(spark):
+    menu, offer = "<ul><li>News<li>Sport</ul>", "<div>Try our offer</div>"
+    story = lambda i: f"<nav>{menu}</nav>{offer}<article><p>Story {i}{'<ul><li>News</ul>' if i == 3 else ''}</article>"
+    rows = [(i, "https://site.test/", story(i)) for i in range(14)]
+    rows += [(i, "https://site.test/", f"<div>{menu}</div>{offer}<p>Page {i}") for i in range(14, 20)]
+    got = _texts(spark, rows)
+    assert got[3] == "Story 3\nNews" and got[15] == "Page 15"

@@ -114,8 +114,8 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _found(rows: pa.RecordBatch, repeats: bool) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("path"), pa.array([repeats] * rows.num_rows)],
-                                      ["doc_id", "hash", "repeats"])
+    flags = pa.array([repeats] * rows.num_rows, pa.bool_())
+    return pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("path"), flags], ["doc_id", "hash", "repeats"])
 
 
 def _edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

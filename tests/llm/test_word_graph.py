@@ -56,3 +56,8 @@ def test_long_text_and_empty_table(documents):
     rows = [(1, long), (2, long[1000:3000] + " end")]
     assert _found(rows, documents) == _plain(rows)
     assert _found([], documents) == []
+
+
+def test_texts_without_repeats(documents):
+    rows = [(i, " ".join(f"{i}-{k}" for k in range(20 * i))) for i in range(40)]
+    assert _found(rows, documents) == _plain(rows)

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from careerscope.llm.arrow import utf8
+from careerscope.llm.worker_models import one_at_a_time
 from careerscope.sources.workspace import written
 
 WINDOW_WORDS = 13
@@ -131,7 +131,7 @@ class ItemAutomaton:
         return len(words), spans, sorted(items)
 
 
-@lru_cache(maxsize=1)
+@one_at_a_time
 def _worker_automaton(items: tuple[tuple[str, bytes], ...], window: int) -> ItemAutomaton:
     """A worker builds an automaton once and keeps it from task to task."""
     return ItemAutomaton(items, window)

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerscope.llm.arrow import slices, texts
+from careerscope.llm.worker_models import one_at_a_time
 
 UNDETERMINED = "und"
 TRAIN_CHARS = 40_000     # training text per language
@@ -139,7 +139,7 @@ class LanguageModel:
                 [float(s) if len(c) else 0.0 for s, c in zip(score, coded)])
 
 
-@lru_cache(maxsize=1)
+@one_at_a_time
 def _worker_model(labelled: tuple[tuple[str, str], ...]) -> LanguageModel:
     """A worker builds the model once and keeps it from task to task."""
     return LanguageModel(list(labelled))

@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 from careerscope.llm.arrow import slices
 from careerscope.llm.word_ids import WordIds
+from careerscope.llm.worker_models import one_at_a_time
 
 SPACE = "▁"
 WORDS = "\n|▁+[^▁\n]*|[^▁\n]+"
@@ -36,11 +36,33 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Positions of ``wanted`` in the sorted ``keys``, -1 where missing."""
-    at = np.searchsorted(keys, wanted)
-    at[at == len(keys)] = 0
-    return np.where(keys[at] == wanted, at, -1)
+class SortedKeys:
+    """Finds keys in a sorted table; their first bits say where to probe."""
+
+    def __init__(self, keys: np.ndarray):
+        mixed = keys.astype(np.uint64) * _BASE
+        self.order = np.argsort(mixed)
+        self.keys = np.append(mixed[self.order], np.uint64(0))
+        bits = len(keys).bit_length()
+        self.shift = np.uint64(64 - bits)
+        first = np.searchsorted(mixed[self.order] >> self.shift, np.arange((1 << bits) + 1))
+        self.first, self.most = first.astype(np.int32), int(np.diff(first).max())
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted key in the given ones, -1 where missing."""
+        wanted = wanted.astype(np.uint64) * _BASE
+        slot = (wanted >> self.shift).view(np.int64)
+        at, end = self.first[slot], self.first[slot + 1]
+        out = np.full(len(wanted), -1)
+        open_ = np.flatnonzero(at < end)
+        for step in range(self.most):
+            place = at[open_] + step
+            hit = self.keys[place] == wanted[open_]
+            out[open_[hit]] = self.order[place[hit]]
+            open_ = open_[~hit & (place + 1 < end[open_])]
+            if not len(open_):
+                break
+        return out
 
 
 class Pieces:
@@ -63,9 +85,8 @@ class Pieces:
         for b, i in enumerate(self.byte_ids):
             self.all_strings[i] = bytes([b])
         self.longest = max(map(len, self.strings))
-        hashes = np.array([self._hash(s) for s in self.strings], np.uint64)
-        self.by_hash = np.argsort(hashes)
-        self.hashes = hashes[self.by_hash]
+        self.hashes = SortedKeys(np.array([self._hash(s) for s in self.strings], np.uint64))
+        self.asked = np.full(1 << 18, -1)
         self._learn_merges()
 
     @staticmethod
@@ -80,9 +101,8 @@ class Pieces:
         n, number = len(self.strings), {s: i for i, s in enumerate(self.strings)}
         merged = {(number[s[:k]], number[s[k:]]): i for i, s in enumerate(self.strings) if i >= self.singles
                   for k in range(1, len(s)) if s[:k] in number and s[k:] in number}
-        keys = np.array([a * n + b for a, b in merged], np.int64)
-        order = np.argsort(keys)
-        self.pairs, self.merged = keys[order], np.fromiter(merged.values(), np.int64)[order]
+        self.pairs = SortedKeys(np.array([a * n + b for a, b in merged], np.int64))
+        self.merged = np.fromiter(merged.values(), np.int64)
         self.left, self.right = np.arange(n), np.arange(n)
         splits: dict[int, list[tuple[int, int]]] = {}
         for (a, b), i in merged.items():
@@ -107,7 +127,7 @@ class Pieces:
         apart, open_ = np.ones(len(a), bool), np.arange(len(a))
         while len(open_):
             p, q = x[open_], y[open_]
-            at = _find(self.pairs, p * len(self.strings) + q)
+            at = self.pairs.find(p * len(self.strings) + q)
             merge = np.where(at >= 0, self.merged[at], len(self.strings))
             crossed = (merge < x_end[open_]) & (merge <= y_end[open_]) & (at >= 0)
             apart[open_[crossed]] = False
@@ -119,6 +139,17 @@ class Pieces:
             y_end[v], y[v] = q[~later], self.left[q[~later]]
         return apart
 
+    def remembered_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """:meth:`stay_apart` for whole pieces, with the answers for recent pairs kept in ``asked``."""
+        pair = a * len(self.strings) + b
+        slot = (pair.astype(np.uint64) * _BASE >> np.uint64(64 - 18)).view(np.int64)
+        known = self.asked[slot]
+        new = np.flatnonzero(known >> 1 != pair)
+        if len(new):
+            known[new] = pair[new] << 1 | self.stay_apart(a[new], b[new])
+            self.asked[slot[new]] = known[new]
+        return (known & 1).astype(bool)
+
     def encode(self, words: list[str]) -> tuple[list[int], list[int]]:
         """(ids of all words, ids per word)."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -145,15 +176,15 @@ class Pieces:
             open_ = np.arange(len(words))
             for length in range(min(end, self.longest), 0, -1):
                 start = end - length
-                at = _find(self.hashes, prefix[end, open_] - prefix[start, open_] * power[length])
+                at = self.hashes.find(prefix[end, open_] - prefix[start, open_] * power[length])
                 hit = np.flatnonzero(at >= 0)
                 if not len(hit):
                     continue
-                rows, piece = open_[hit], self.by_hash[at[hit]]
+                rows, piece = open_[hit], at[hit]
                 if start:
                     before = last[start, rows]
                     good = before < 0
-                    good[~good] = self.stay_apart(before[~good], piece[~good])
+                    good[~good] = self.remembered_apart(before[~good], piece[~good])
                     rows, piece, hit = rows[good], piece[good], hit[good]
                 last[end, rows], back[end, rows] = piece, length
                 open_ = np.delete(open_, hit)
@@ -171,7 +202,7 @@ class Pieces:
             yield out[::-1]
 
 
-@lru_cache(maxsize=1)
+@one_at_a_time
 def _worker(model: bytes) -> tuple[Pieces, WordIds]:
     """A worker keeps the model's tables and the words it knows from task to task."""
     pieces = Pieces(model)

@@ -30,6 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from careerscope.llm.arrow import ragged, slices
 from careerscope.llm.word_ids import WordIds
+from careerscope.llm.worker_models import one_at_a_time
 from careerscope.sources.workspace import new_run_dir, written
 
 END_ID = 2
@@ -61,14 +62,14 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-@lru_cache(maxsize=1)
+@one_at_a_time
 def word_encoder(definition: str) -> WordIds:
     """An encoder of white-space separated words; a worker keeps it, with the words it knows, from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(definition)
     bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
-    parts: dict[str, tuple[int, ...]] = {}
 
+    @lru_cache(maxsize=MAX_PARTS)
     def encode_part(part: str) -> tuple[int, ...]:
         if _LETTERS.fullmatch(part):  # one piece for the library's model, which its normaliser would not change
             part = part if part.isascii() else bytes_as_letters.pre_tokenize_str(part)[0][0]
@@ -77,24 +78,20 @@ def word_encoder(definition: str) -> WordIds:
 
     def encode(words: list[str]) -> tuple[list[int], list[int]]:
         ids, lengths = [], []
-        if len(parts) > MAX_PARTS:
-            parts.clear()
         for w in words:
             letters = w.rstrip(_MARKS)
             low = letters.lower()
             before = len(ids)
             for part in (low, w[len(letters):]) if _LETTERS.fullmatch(low) else (w,):
-                if (found := parts.get(part)) is None:
-                    found = parts[part] = encode_part(part)
-                ids += found
+                ids += encode_part(part)
             lengths.append(len(ids) - before)
         return ids, lengths
 
     return WordIds(encode)
 
 
-def encoded(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids): little-endian unsigned 32-bit token ids of each whole text, then ``end_id``.
+def encoded(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID, width: str = "<u4") -> DataFrame:
+    """(doc_id, ids): the token ids of each whole text, then ``end_id``, as little-endian unsigned numbers of ``width``.
 
     The tokenizer must split at white space; NULL and empty texts give the end id alone.
     """
@@ -105,20 +102,20 @@ def encoded(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
         encode = word_encoder(definition)
         for b in slices(batches, "text", 4 << 20):
             words = pc.ascii_split_whitespace(pc.fill_null(b.column("text"), ""))
-            ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encode(words)]
+            ids = [np.append(x, end_id).astype(width).tobytes() for x in encode(words)]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
 
 
-def ids_by_rank(ids: DataFrame) -> np.ndarray:
-    """All ids of the column ``ids``, most frequent first, ties by id; as many as the vocabulary at most."""
+def ids_by_rank(ids: DataFrame, width: str = "<u4") -> np.ndarray:
+    """All ids of the column ``ids`` of :func:`encoded`, most frequent first, ties by id; as many as the vocabulary at most."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for b in batches:
             for x in b.column("ids").to_pylist():
-                new = np.bincount(np.frombuffer(x, "<u4"))
+                new = np.bincount(np.frombuffer(x, width))
                 if len(new) > len(counts):
                     counts, new = new, counts
                 counts[:len(new)] += new
@@ -135,23 +132,26 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     Rows without doc_id come first; rows that repeat a doc_id stay, side by side.
     """
     spark = documents.sparkSession
-    plain = written(encoded(documents, tokenizer_file, end_id), "token-ids")
-    order = ids_by_rank(plain)
+    # Two bytes an id are enough for most vocabularies.
+    width = "<u2" if max(Tokenizer.from_file(tokenizer_file).get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+    plain = written(encoded(documents, tokenizer_file, end_id, width), "token-ids")
+    order = ids_by_rank(plain, width)
     rank = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     rank[order] = np.arange(len(order))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = [np.frombuffer(x, "<u4") for x in b.column("ids").to_pylist()]
+            ids = [np.frombuffer(x, width) for x in b.column("ids").to_pylist()]
             control, data = zip(*(pack(rank[x]) for x in ids)) if ids else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(control, pa.binary()),
                  pa.array(data, pa.binary())], ["doc_id", "n_tokens", "control", "data"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    packed = plain.mapInArrow(run, f"doc_id {kind}, n_tokens bigint, control binary, data binary")
-    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens")
-    ordered.select(F.spark_partition_id().alias("part"), "*").write.parquet(f"{path}/tokens")
+    # Sorted before they are packed: finding the ranges reads the rows once more.
+    ordered = plain.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.length("ids"))
+    packed = ordered.mapInArrow(run, f"doc_id {kind}, n_tokens bigint, control binary, data binary")
+    packed.select(F.spark_partition_id().alias("part"), "*").write.parquet(f"{path}/tokens")
     ranks = [(i, int(x)) for i, x in enumerate(order)]
     spark.createDataFrame(ranks, "rank bigint, id bigint").coalesce(1).write.parquet(f"{path}/ranks")
 
@@ -173,10 +173,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(run, f"part int, doc_id {kind}, n_tokens bigint, ids binary")
 
 
-def token_positions(files: DataFrame) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32): where each document starts in the ids of all, and a checksum of its ids."""
-    narrow = files.select("part", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
+def token_positions(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32): where each document starts in the ids of all, and a checksum of its ids.
+
+    The ids are decoded for the checksums; the places follow from the stored numbers of tokens.
+    """
+    narrow = read_token_files(spark, path).select("part", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    parts = spark.read.parquet(f"{path}/tokens").groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     inside = Window.partitionBy("part").orderBy("doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
     return narrow.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(
@@ -188,4 +191,4 @@ def write_and_locate_tokens(spark: SparkSession, folder: str, tokenizer_dir: str
     path = new_run_dir(spark, "tokens")
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), path, model)
-    return token_positions(read_token_files(spark, path))
+    return token_positions(spark, path)

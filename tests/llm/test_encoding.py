@@ -5,10 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from careerscope.llm import pieces, token_files
+from careerscope.llm.word_ids import WordIds
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -32,7 +34,7 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark, documents, tmp_path):
     texts = _texts()
     token_files.write_token_files(documents(texts), f"{tmp_path}/t", MODEL)
     tokenizer, start = Tokenizer.from_file(MODEL), 0
-    got = token_files.token_positions(token_files.read_token_files(spark, f"{tmp_path}/t")).orderBy("doc_id").collect()
+    got = token_files.token_positions(spark, f"{tmp_path}/t").orderBy("doc_id").collect()
     assert len(got) == len(texts)
     for row, text in zip(got, texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
@@ -42,7 +44,7 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark, documents, tmp_path):
 
 def test_token_files_of_an_empty_table(spark, documents, tmp_path):
     token_files.write_token_files(documents(["x"]).limit(0), f"{tmp_path}/t", MODEL)
-    assert token_files.token_positions(token_files.read_token_files(spark, f"{tmp_path}/t")).count() == 0
+    assert token_files.token_positions(spark, f"{tmp_path}/t").count() == 0
 
 
 def test_pieces_are_those_of_the_library_and_decode_to_the_text(documents):
@@ -54,3 +56,29 @@ def test_pieces_are_those_of_the_library_and_decode_to_the_text(documents):
         assert list(r.ids) == library.encode(texts[r.doc_id] or "")
         assert r.text == (texts[r.doc_id] or "")
     assert pieces.round_trip(documents(["x"]).limit(0), pieces.tokenizer_file()).count() == 0
+
+
+def test_repeated_rows_are_encoded_each(spark, documents, tmp_path):
+    rows = [(3, "one two"), (3, "one two"), (1, "x"), (3, "one"), (None, "y")]
+    token_files.write_token_files(documents(rows), f"{tmp_path}/t", MODEL)
+    found = sorted((r.start, r.doc_id, r.n_tokens) for r in token_files.token_positions(spark, f"{tmp_path}/t").collect())
+    assert [i for _, i, _ in found] == [None, 1, 3, 3, 3]
+    assert all(b[0] == a[0] + a[2] for a, b in zip(found, found[1:])) and found[0][0] == 0
+    got = pieces.round_trip(documents(rows), pieces.tokenizer_file()).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t) for i, t in rows)
+
+
+def test_word_table_stays_right_when_it_forgets():
+    rng, asked = random.Random(4), []
+
+    def encode(words):
+        asked.extend(words)
+        return [len(w) for w in words for _ in w], [len(w) for w in words]
+
+    table = WordIds(encode, max_words=50)
+    for _ in range(60):
+        texts = [["often"] * rng.randrange(3) + [str(rng.randrange(10**6)) for _ in range(rng.randrange(9))] for _ in range(5)]
+        for text, ids in zip(texts, table(pa.array(texts, pa.list_(pa.string())))):
+            assert ids.tolist() == [len(w) for w in text for _ in w]
+        assert len(table.number) <= 100
+    assert asked.count("often") < 5

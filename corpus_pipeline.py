@@ -18,9 +18,22 @@ from careerscope.llm.repeated_passages import without_repeats
 from careerscope.sources.workspace import written
 
 
+def _own_ids(documents: DataFrame) -> bool:
+    """Whether every row has a doc_id that no other row has."""
+    count = documents.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    return count["rows"] == count["ids"]
+
+
 def _numbered(documents: DataFrame) -> DataFrame:
-    """(row, doc): each row of ``documents`` with a number of its own, written so that it stays the same."""
-    return written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    """(row, doc): each row of ``documents`` with a number of its own.
+
+    That is its doc_id where these are unique; otherwise the numbers are
+    written with the rows, so that they stay the same.
+    """
+    doc = F.struct("*").alias("doc")
+    if _own_ids(documents):
+        return documents.select(F.col("doc_id").alias("row"), doc)
+    return written(documents.select(F.monotonically_increasing_id().alias("row"), doc), "rows")
 
 
 def _texts(rows: DataFrame, key: str) -> DataFrame:
@@ -63,8 +76,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 50 words and more that an earlier document has; all rows stay."""
-    count = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
-    if count["rows"] == count["ids"]:
+    if _own_ids(docs):
         return without_repeats(docs)
     # Rows without a doc_id of their own are told apart by their place in the order.
     rows = _numbered(docs)

@@ -74,9 +74,13 @@ def _text(c: Column) -> Column:
 def extract_job_adverts_df(job_pages: DataFrame) -> DataFrame:
     """One flat row per advert of the used pages, keyed by (run_date, search_area, category_pos, page, pos)."""
     p = classify_job_pages(job_pages)
-    used = p.where((F.col("status") == 200) & (F.col("n_adverts") > 0) & ~F.col("after_stop"))
-    ex = used.select("run_date", "search_area", "category_pos", "page",
-                     F.col("category").alias("__requested"), F.posexplode("adverts").alias("pos", "a"))
+    return flat_adverts(p.where((F.col("status") == 200) & (F.col("n_adverts") > 0) & ~F.col("after_stop")))
+
+
+def flat_adverts(pages: DataFrame, *more: str) -> DataFrame:
+    """One row per advert of parsed pages, with the columns ``more`` of its page."""
+    ex = pages.select("run_date", "search_area", "category_pos", "page", *more,
+                      F.col("category").alias("__requested"), F.posexplode("adverts").alias("pos", "a"))
     raw_cat = F.col("a.category")
     tag = F.when(raw_cat.startswith("{"), F.get_json_object(raw_cat, "$.tag")).otherwise(raw_cat)
     return ex.select(
@@ -94,7 +98,7 @@ def extract_job_adverts_df(job_pages: DataFrame) -> DataFrame:
         _text(F.col("a.contract_time")).alias("contract_time"),
         F.col("a.latitude").alias("latitude"),
         F.col("a.longitude").alias("longitude"),
-        _text(F.col("a.redirect_url")).alias("redirect_url"),
+        _text(F.col("a.redirect_url")).alias("redirect_url"), *more,
     )
 
 
@@ -130,8 +134,12 @@ def transform_job_adverts_df(job_pages: DataFrame, loaded_at=None) -> DataFrame:
 
 def advert_batch(extracted: DataFrame, loaded_at=None) -> DataFrame:
     """The cleaned, deduplicated daily batch, one row per (job_id, load_date)."""
-    cleaned = clean_adverts(keep_first_advert_per_run(extracted), loaded_at)
-    return nullify_string_columns(cleaned, nullify_job_placeholder)
+    return typed_adverts(keep_first_advert_per_run(extracted), loaded_at)
+
+
+def typed_adverts(kept: DataFrame, loaded_at=None) -> DataFrame:
+    """Cleaned adverts with placeholders as NULL."""
+    return nullify_string_columns(clean_adverts(kept, loaded_at), nullify_job_placeholder)
 
 
 def job_batch_profile_df(job_pages: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ Each load follows the same shape:
 3. merge it with the target by the business key (``operators.merge``);
 4. write the merged rows to a staging folder of this attempt, counting them
    during the write, and run the checks on that copy;
-5. only then overwrite the target from the staging copy.
+5. only then replace the partitions that the staging copy has.
 
 Overwriting a path that the same plan reads destroys it, hence the staging
 copy.  Each attempt has folders of its own, so a batch that was stopped can
 be loaded again.  A failed check raises ``CheckFailed`` before
-step 5, leaving the target as it was.  The adverts table is partitioned by
-``load_date`` and only the dates a batch touches are read and rewritten
-(dynamic partition overwrite), so a daily load costs one day, not the table.
+step 5, leaving the target as it was, and so does a stop within step 5.  Only
+the partitions that a batch touches are read and rewritten: load dates of the
+adverts table, and buckets of the key (``sources.buckets``) of the others.
 """
 
 from __future__ import annotations
@@ -34,11 +34,12 @@ from careerscope.operators.quality import (
     CheckFailed, not_null_failures, require_rows, split_by_constraints, unique_failures, write_observed,
 )
 from careerscope.plans import feeds, reports
+from careerscope.sources.buckets import BUCKET, merge_touched, with_bucket
 from careerscope.sources.schemas import (
     EMPLOYMENT_PROJECTIONS, INSTITUTION_KEY, INSTITUTIONS, JOB_KEY, JOB_LENGTH_LIMITS, JOB_LISTINGS,
     JOB_NOT_NULL, LAYOFF_KEY, PROJECTION_CSV_FIELDS, PROJECTION_KEY, WARN_CSV_FIELDS, WARN_EVENTS,
 )
-from careerscope.sources.tables import Tables, read_csv_feed
+from careerscope.sources.tables import Tables, read_csv_feed, read_parquet_table
 from careerscope.sources.workspace import new_run_dir
 from careerscope.sources.writers import (
     create_catalog_table, ensure_table, publish, write_csv_export, write_json_lines,
@@ -78,7 +79,8 @@ def _stage_and_check(spark: SparkSession, merged: DataFrame, schema, staging: st
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(staging)
-    n = write_observed(merged.select(schema.fieldNames()), write, stage)
+    columns = [*schema.fieldNames(), *(c for c in partition_by if c not in schema.fieldNames())]
+    n = write_observed(merged.select(columns).hint("rebalance", *partition_by), write, stage)
     require_rows(n, f"{stage} staging copy")
     staged = spark.read.schema(schema).parquet(staging)
     if not_null:
@@ -92,6 +94,18 @@ def _stage_and_check(spark: SparkSession, merged: DataFrame, schema, staging: st
     return staged, n
 
 
+def _merge_by_key(spark: SparkSession, batch: DataFrame, schema, key, table_path: str, work_dir: str, stage: str,
+                  null_safe: bool = False, not_null=()) -> LoadResult:
+    """Merge a batch into a table in buckets of its key: stage, check and publish the touched buckets."""
+    # Written once: the buckets it touches and the merge must see the same rows.
+    batch.write.mode("errorifexists").parquet(f"{work_dir}/batch")
+    batch = spark.read.schema(batch.schema).parquet(f"{work_dir}/batch")
+    merged = merge_touched(spark, table_path, schema, batch, key, null_safe)
+    _, n = _stage_and_check(spark, merged, schema, f"{work_dir}/staging", stage, [BUCKET], not_null)
+    publish(spark.read.schema(schema).parquet(f"{work_dir}/staging"), table_path, [BUCKET])
+    return LoadResult(read_parquet_table(spark, table_path, schema), n, outputs={"staging": f"{work_dir}/staging"})
+
+
 # --- adverts -----------------------------------------------------------------------------
 
 def load_jobs_into(spark: SparkSession, job_pages: DataFrame, table_path: str, work_dir: str,
@@ -125,7 +139,7 @@ def load_jobs_into(spark: SparkSession, job_pages: DataFrame, table_path: str, w
     merged = upsert(current, valid, JOB_KEY)
     staged, n = _stage_and_check(spark, merged, JOB_LISTINGS, f"{work_dir}/staging", "adverts",
                                  ["load_date"], JOB_NOT_NULL, JOB_KEY)
-    publish(staged, table_path, ["load_date"], dynamic=True)
+    publish(staged, table_path, ["load_date"])
     table = spark.read.schema(JOB_LISTINGS).parquet(table_path)
     dates = [r.load_date for r in touched.collect()]  # one row per run date
     stats = {str(d): reports.job_load_stats_df(table, d).first().asDict() for d in dates}
@@ -157,17 +171,13 @@ def merge_institutions(spark: SparkSession, extracted: DataFrame, table_path: st
                        loaded_at=None) -> LoadResult:
     """Merge extracted institution records by id, each id's row from its latest pull."""
     work_dir = _attempt(work_dir)
-    target = ensure_table(spark, table_path, INSTITUTIONS)
+    ensure_table(spark, table_path, INSTITUTIONS)
     latest = keep_last(feeds.institution_batches(extracted), ["institution_id"], ["pull_date"])
     batch = latest.select(*[c for c in INSTITUTIONS.fieldNames() if c != "load_timestamp"],
                           _stamp(loaded_at).alias("load_timestamp"))
     require_rows(batch.limit(1).count(), "institution pulls")
-    merged = upsert(target, batch, INSTITUTION_KEY)
-    staged, n = _stage_and_check(spark, merged, INSTITUTIONS, f"{work_dir}/staging", "institutions",
-                                 not_null=["institution_id"])
-    publish(staged, table_path)
-    table = spark.read.schema(INSTITUTIONS).parquet(table_path)
-    return LoadResult(table, n, outputs={"staging": f"{work_dir}/staging"})
+    return _merge_by_key(spark, batch, INSTITUTIONS, INSTITUTION_KEY, table_path, work_dir, "institutions",
+                         not_null=["institution_id"])
 
 
 # --- layoffs -----------------------------------------------------------------------------------
@@ -189,14 +199,12 @@ def load_layoffs_into(spark: SparkSession, warn_notices: DataFrame, table_path:
     no-op.
     """
     work_dir = _attempt(work_dir)
-    target = ensure_table(spark, table_path, WARN_EVENTS)
+    ensure_table(spark, table_path, WARN_EVENTS)
     require_rows(warn_notices.limit(1).count(), "layoff notices")
-    merged = upsert(target, layoff_batch(warn_notices, loaded_at), LAYOFF_KEY, null_safe=null_safe)
-    staged, n = _stage_and_check(spark, merged, WARN_EVENTS, f"{work_dir}/staging", "layoffs")
-    publish(staged, table_path)
-    table = spark.read.schema(WARN_EVENTS).parquet(table_path)
-    return LoadResult(table, n, {"layoff_stats": reports.layoff_stats_df(table).first().asDict()},
-                      {"staging": f"{work_dir}/staging"})
+    result = _merge_by_key(spark, layoff_batch(warn_notices, loaded_at), WARN_EVENTS, LAYOFF_KEY, table_path, work_dir,
+                           "layoffs", null_safe)
+    result.reports = {"layoff_stats": reports.layoff_stats_df(result.table).first().asDict()}
+    return result
 
 
 # --- projections ----------------------------------------------------------------------------------
@@ -215,15 +223,14 @@ def load_projections_into(spark: SparkSession, projection_rows: DataFrame, table
                           loaded_at=None) -> LoadResult:
     """Merge a projections release by (occupation_code, job_title); titles dropped from it stay."""
     work_dir = _attempt(work_dir)
-    target = ensure_table(spark, table_path, EMPLOYMENT_PROJECTIONS)
+    ensure_table(spark, table_path, EMPLOYMENT_PROJECTIONS)
     require_rows(projection_rows.limit(1).count(), "projection rows")
     write_csv_export(feeds.explode_job_titles_df(projection_rows), f"{work_dir}/export_csv")
-    merged = upsert(target, projection_batch(projection_rows, loaded_at), PROJECTION_KEY)
-    staged, n = _stage_and_check(spark, merged, EMPLOYMENT_PROJECTIONS, f"{work_dir}/staging", "projections")
-    publish(staged, table_path)
-    table = spark.read.schema(EMPLOYMENT_PROJECTIONS).parquet(table_path)
-    return LoadResult(table, n, {"wage_stats": reports.wage_stats_df(table).first().asDict()},
-                      {"staging": f"{work_dir}/staging", "export_csv": f"{work_dir}/export_csv"})
+    result = _merge_by_key(spark, projection_batch(projection_rows, loaded_at), EMPLOYMENT_PROJECTIONS, PROJECTION_KEY,
+                           table_path, work_dir, "projections")
+    result.reports = {"wage_stats": reports.wage_stats_df(result.table).first().asDict()}
+    result.outputs["export_csv"] = f"{work_dir}/export_csv"
+    return result
 
 
 # --- landed CSV files ---------------------------------------------------------------------------------
@@ -280,17 +287,19 @@ def load_csv_files_into(spark: SparkSession, files: list[tuple[str, str, str]],
 
 # --- runners: restore the folder's table into a fresh location, then load -------------------------
 
-def restore(df: DataFrame, schema, path: str, partition_by=()) -> None:
-    """Copy a table to a fresh location; large partitions are spread over tasks."""
+TABLE_KEYS = {"institutions": INSTITUTION_KEY, "warn_events": LAYOFF_KEY, "employment_projections": PROJECTION_KEY}
+
+
+def restore(df: DataFrame, schema, path: str, partition_by=(), key=()) -> None:
+    """Copy a table to a fresh location, by partition columns or in buckets of ``key``; large ones are spread over tasks."""
     df = df.select(schema.fieldNames())
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("errorifexists").parquet(path)
+    if key:
+        df, partition_by = with_bucket(df, key), [BUCKET]
+    df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def _restore(spark: SparkSession, folder: str, name: str, schema, path: str) -> None:
-    restore(getattr(Tables(spark, folder), name), schema, path)
+    restore(getattr(Tables(spark, folder), name), schema, path, key=TABLE_KEYS[name])
 
 
 def load_jobs(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,9 +34,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """Read a Parquet table with a declared schema; None when the path does not exist."""
+    """The declared columns of a Parquet table; None when the path does not exist."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None

@@ -51,11 +51,10 @@ def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     w.json(path)
 
 
-def publish(staged: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
-    """Overwrite the table from a checked staging copy (only the staged partitions if ``dynamic``)."""
-    w = staged.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
+def publish(staged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``staged`` has rows for, and no others.
+
+    Spark writes the new files beside the table and moves them in when all are
+    complete, so a publish that stops leaves the old rows.
+    """
+    staged.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)

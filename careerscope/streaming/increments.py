@@ -15,6 +15,7 @@ from careerscope.plans import history, loads, model_tests, models
 from careerscope.sources.schemas import (
     EMPLOYMENT_PROJECTIONS, INSTITUTION_PAGES, INSTITUTIONS, JOB_LISTINGS, PROJECTION_ROWS, WARN_EVENTS, WARN_NOTICES,
 )
+from careerscope.sources.tables import read_parquet_table
 from careerscope.streaming.jobs import landed_stream, run_available, stream_job_pages_into
 
 TABLES = {"job_listings": JOB_LISTINGS, "institutions": INSTITUTIONS, "warn_events": WARN_EVENTS,
@@ -53,7 +54,7 @@ def load_landed_increments_into(spark: SparkSession, landing_root: str, warehous
         stream = landed_stream(spark, f"{landing_root}/{feed}*", schema, files_per_batch)
         run_available(stream.writeStream.foreachBatch(process), f"{work_dir}/{feed}/checkpoint")
     tables = {"job_pages": "job_listings"} | {feed: x[1] for feed, x in FEEDS.items()}
-    rows = [(feed, table, rejected[feed], spark.read.schema(TABLES[table]).parquet(f"{warehouse}/{table}").count())
+    rows = [(feed, table, rejected[feed], read_parquet_table(spark, f"{warehouse}/{table}", TABLES[table]).count())
             for feed, table in tables.items()]
     return spark.createDataFrame(rows, "feed string, table_name string, rejected int, table_rows long")
 
@@ -67,7 +68,7 @@ def nightly_refresh_into(spark: SparkSession, landing_root: str, warehouse: str,
     pulls it lacks, and the tests read the tables as published.
     """
     load_landed_increments_into(spark, landing_root, warehouse, f"{work_dir}/loads")
-    inputs = [spark.read.schema(TABLES[t]).parquet(f"{warehouse}/{t}")
+    inputs = [read_parquet_table(spark, f"{warehouse}/{t}", TABLES[t])
               for t in ("institutions", "job_listings", "warn_events", "employment_projections")]
     inputs += [spark.read.parquet(f"{lookups_folder}/{t}_groups.parquet") for t in ("category", "industry", "title")]
     models.roi_outlook_mart_df(*inputs).write.mode("overwrite").parquet(f"{warehouse}/roi_outlook_mart")

@@ -1,9 +1,10 @@
 """Streaming jobs over landed pages, adverts and layoff notices.
 
-No job keeps state between micro-batches.  Each batch is reduced on its own
-and written to its own partition of a parts table, and the parts are combined
-when they are read.  So a late row counts like any other, however late it is,
-and a batch that runs again after a stop replaces its own part.
+Only the load of job pages keeps state between micro-batches (see
+``streaming.advert_state``).  The other jobs reduce each batch on its own and
+write it to its own partition of a parts table; the parts are combined when
+they are read.  So a late row counts like any other, however late it is, and
+a batch that runs again after a stop replaces its own part.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from careerscope.sources.schemas import (
     JOB_KEY, JOB_LENGTH_LIMITS, JOB_LISTINGS, JOB_NOT_NULL, JOB_PAGES, LAYOFF_KEY, WARN_EVENTS, WARN_NOTICES,
 )
 from careerscope.sources.tables import read_parquet_table
+from careerscope.sources.workspace import written
 from careerscope.sources.writers import ensure_table, publish
-
+from careerscope.streaming.advert_state import OFFERS, OPEN_DAYS, chosen_offers, offers_before_stop, page_offers, parsed_pages
 
 def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None):
     """A stream of the Parquet files landing in ``landing`` (a folder or a glob), oldest first."""
@@ -43,7 +45,7 @@ def run_available(stream_writer, checkpoint: str) -> None:
 
 def write_partition(df: DataFrame, path: str, by: str) -> None:
     """Write the partitions of ``df``, replacing those of the same value and no others."""
-    publish(df, path, [by], dynamic=True)
+    publish(df, path, [by])
 
 
 def stream_parts(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], work_dir: str) -> DataFrame:
@@ -58,38 +60,66 @@ def stream_parts(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], wo
 
 
 def stream_job_pages_into(spark: SparkSession, landing: str, table: str, work_dir: str,
-                          files_per_batch: int | None = None, loaded_at=None) -> DataFrame:
+                          files_per_batch: int | None = None, loaded_at=None, open_days: int = OPEN_DAYS) -> DataFrame:
     """Load job pages into the adverts table as they land; the result equals one load of all pages.
 
-    Each micro-batch adds its pages to those landed before and recomputes
-    every run date it touches from all pages of that date.  So the stop at a
-    sequence's first empty page and the first-wins deduplication hold over
-    all pages, whatever the split into files.  The date's adverts from before
-    its first page landed are kept aside, as what the pages are merged into.
-    Constraint violations go to ``quarantine``.
+    One stream follows the sequences of pages and writes the offers that
+    count, a second one chooses each run's first offer of an advert and merges
+    it into its load date.  The date's adverts from before its first page are
+    kept aside: they come back where all offers of one are taken back or break
+    a constraint.  The latter are listed in ``quarantine``.
     """
     ensure_table(spark, table, JOB_LISTINGS, ["load_date"])
-    pages_path, before_path = f"{work_dir}/pages", f"{work_dir}/before"
 
-    def process(batch: DataFrame, number: int) -> None:
-        dates = {r.run_date for r in batch.select("run_date").distinct().collect()}  # one row per run date
-        landed = read_parquet_table(spark, pages_path, JOB_PAGES)
-        known = {r.run_date for r in landed.select("run_date").distinct().collect()} if landed is not None else set()
-        listings = spark.read.schema(JOB_LISTINGS).parquet(table)
-        write_partition(listings.where(F.col("load_date").isin([*(dates - known)])), before_path, "load_date")
-        batch.write.mode("append").partitionBy("run_date").parquet(pages_path)  # a page landed twice counts once
-        pages = spark.read.schema(JOB_PAGES).parquet(pages_path).where(F.col("run_date").isin([*dates]))
-        jobs = feeds.transform_job_adverts_df(pages, loaded_at)
-        valid, rejected = split_by_constraints(jobs, JOB_NOT_NULL, JOB_LENGTH_LIMITS)
-        write_partition(rejected.select("job_id", "load_date", "violations"), f"{work_dir}/quarantine", "load_date")
-        before = spark.read.schema(JOB_LISTINGS).parquet(before_path).where(F.col("load_date").isin([*dates]))
-        write_partition(upsert(before, valid, JOB_KEY), table, "load_date")
-
-    stream = landed_stream(spark, landing, JOB_PAGES, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(process), f"{work_dir}/checkpoint")
+    def keep(batch: DataFrame, number: int) -> None:
+        write_partition(batch.withColumn("batch", F.lit(number)), f"{work_dir}/offers", "batch")
+
+    pages = landed_stream(spark, landing, JOB_PAGES, files_per_batch)
+    found = offers_before_stop(page_offers(pages), open_days)
+    run_available(found.writeStream.outputMode("update").foreachBatch(keep), f"{work_dir}/checkpoint")
+    chosen = chosen_offers(landed_stream(spark, f"{work_dir}/offers", T._parse_datatype_string(OFFERS)), open_days)
+    run_available(chosen.writeStream.outputMode("update").foreachBatch(
+        lambda batch, _: _merge_chosen(batch, table, work_dir, loaded_at)), f"{work_dir}/chosen-checkpoint")
     return spark.read.schema(JOB_LISTINGS).parquet(table)
 
 
+def _merge_chosen(batch: DataFrame, table: str, work_dir: str, loaded_at) -> None:
+    """Bring the adverts table up to date with the chosen offers of a batch (run_date, job_id, advert)."""
+    spark = batch.sparkSession
+    changed = written(batch.withColumnRenamed("run_date", "load_date"), "chosen")
+    dates = [r.load_date for r in changed.select("load_date").distinct().collect()]  # one row per run date
+    _keep_aside(spark, dates, table, work_dir)
+    advert = feeds.flat_adverts(parsed_pages(spark.createDataFrame([], JOB_PAGES))).schema
+    flat = F.from_json("advert", advert).alias("a")
+    jobs = written(feeds.typed_adverts(changed.where("advert is not null").select(flat).select("a.*"), loaded_at), "adverts")
+    valid, rejected = split_by_constraints(jobs, JOB_NOT_NULL, JOB_LENGTH_LIMITS)
+
+    def others(path: str, schema) -> DataFrame:
+        """The rows of these dates that the batch says nothing about."""
+        rows = read_parquet_table(spark, path, schema)
+        rows = spark.createDataFrame([], schema) if rows is None else rows
+        return rows.where(F.col("load_date").isin(dates)).join(changed, ["job_id", "load_date"], "left_anti")
+
+    back = changed.join(valid, ["job_id", "load_date"], "left_anti").select("job_id", "load_date")
+    before = spark.read.schema(JOB_LISTINGS).parquet(f"{work_dir}/before").join(back, ["job_id", "load_date"], "left_semi")
+    merged = others(table, JOB_LISTINGS).unionByName(valid).unionByName(before.select(valid.columns))
+    write_partition(written(merged, "merged"), table, "load_date")
+    schema = "job_id string, violations array<string>, load_date date"
+    bad = others(f"{work_dir}/quarantine", T._parse_datatype_string(schema)).unionByName(
+        rejected.select("job_id", "load_date", "violations"))
+    write_partition(written(bad, "quarantine"), f"{work_dir}/quarantine", "load_date")
+
+
+def _keep_aside(spark: SparkSession, dates: list, table: str, work_dir: str) -> None:
+    """Copy the adverts of load dates that no page was merged into yet."""
+    known = read_parquet_table(spark, f"{work_dir}/dates", T._parse_datatype_string("load_date date"))
+    new = [d for d in dates if known is None or known.where(F.col("load_date") == d).isEmpty()]
+    ensure_table(spark, f"{work_dir}/before", JOB_LISTINGS, ["load_date"])
+    write_partition(spark.read.schema(JOB_LISTINGS).parquet(table).where(F.col("load_date").isin(new)),
+                    f"{work_dir}/before", "load_date")
+    spark.createDataFrame([(d,) for d in new], "load_date date").write.mode("append").parquet(f"{work_dir}/dates")
+
+
 def stream_layoff_notices_into(spark: SparkSession, landing: str, base: DataFrame, work_dir: str,
                                files_per_batch: int | None = None, loaded_at=None) -> DataFrame:
     """The layoff table ``base`` with all notices landed so far merged in, NULL-safe, the last one winning."""

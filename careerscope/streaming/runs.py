@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careerscope.plans.loads import restore
+from careerscope.plans.loads import TABLE_KEYS, restore
 from careerscope.sources.tables import Tables
 from careerscope.sources.workspace import new_run_dir
 from careerscope.streaming import increments, jobs
@@ -27,7 +27,7 @@ FROM job_listings WHERE extracted_at IS NOT NULL GROUP BY ALL
 def _warehouse(spark: SparkSession, folder: str, path: str, names: list[str]) -> None:
     for name in names:
         restore(getattr(Tables(spark, folder), name), increments.TABLES[name], f"{path}/{name}",
-                ["load_date"] if name == "job_listings" else ())
+                ["load_date"] if name == "job_listings" else (), TABLE_KEYS.get(name, ()))
 
 
 def stream_job_pages_to_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams and repeated loads give the tables that one batch job over all input gives."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careerscope.operators.quality import CheckFailed
 from careerscope.plans import feeds, history, loads
+from careerscope.sources.schemas import JOB_LISTINGS, JOB_PAGES
 from careerscope.streaming import increments, jobs, runs
 from tests.oracle import assert_same_rows
 
@@ -36,6 +38,40 @@ def test_split_of_pages_into_files_does_not_matter(spark, data_root, tmp_path):
         assert got.count() == len(want) - rejected
 
 
+PAGES = ["run_date", "search_area", "category", "category_pos", "page_id", "page", "status", "body"]
+
+
+def _page(number, page, *adverts, area="a", day=dt.date(2025, 12, 1)):
+    """A page of (id, title) adverts, made up for the test."""
+    found = [{"id": i, "title": t, "company": {"display_name": "c"}} for i, t in adverts]
+    return day, area, "it", 0, number, page, 200, json.dumps({"results": found})
+
+
+def test_an_empty_page_takes_later_adverts_back(spark, tmp_path):
+    batches = [[_page(1, 1, ("x", "first")), _page(2, 3, ("x", "late"), ("y", "late"), ("old", "late"))],
+               [_page(3, 0, ("z", "earlier")), _page(4, 2), _page(5, 9, ("y", "other area"), area="b")],
+               [_page(6, 0, ("x", "earliest")), _page(2, 3, ("y", "late"))],
+               [_page(7, 1, ("n", "next month"), day=dt.date(2026, 1, 1))]]
+    table, got = f"{tmp_path}/table", []
+    given = {"job_id": "old", "load_date": dt.date(2025, 12, 1), "job_title": "given", "company": "c", "category": "it"}
+    spark.createDataFrame([tuple(given.values())], "job_id string, load_date date, job_title string, company string, category string"
+                          ).select([(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                                    for f in JOB_LISTINGS.fields]).write.partitionBy("load_date").parquet(table)
+    for n, pages in enumerate(batches):
+        rows = spark.createDataFrame(pages, "run_date date, search_area string, category string, category_pos int, page_id "
+                                            "bigint, page int, status int, body string")
+        rows.select([(F.col(f.name) if f.name in PAGES else F.lit(None)).cast(f.dataType).alias(f.name)
+                     for f in JOB_PAGES.fields]).coalesce(1).write.parquet(f"{tmp_path}/in/{n}")
+        out = jobs.stream_job_pages_into(spark, f"{tmp_path}/in/*", table, f"{tmp_path}/work")
+        got.append({r.job_id: r.job_title for r in out.collect()})
+    assert got == [{"x": "first", "y": "late", "old": "late"},
+                   {"x": "first", "z": "earlier", "y": "other area", "old": "given"},
+                   {"x": "earliest", "z": "earlier", "y": "other area", "old": "given"},
+                   {"x": "earliest", "z": "earlier", "y": "other area", "old": "given", "n": "next month"}]
+    for state in ("checkpoint", "chosen-checkpoint"):  # what was kept for the old run date is gone
+        assert spark.read.format("statestore").load(f"{tmp_path}/work/{state}").count() == 1
+
+
 def test_stream_of_notices_equals_null_safe_upsert(spark, data_root):
     folder = os.path.join(data_root, "odd")
     assert _rows(runs.stream_layoff_notices(spark, folder)) == _rows(

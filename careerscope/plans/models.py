@@ -161,12 +161,20 @@ def roi_outlook_mart_df(
     category_groups: DataFrame, industry_groups: DataFrame, title_groups: DataFrame, latest_jobs: bool = False,
 ) -> DataFrame:
     """For every institution and occupation group: return on tuition beside national outlook."""
+    jobs = jobs_by_group_df(stage_jobs_df(job_listings, category_groups, latest_only=latest_jobs))
+    return roi_outlook_of_groups(institutions, jobs, warn_events, employment_projections, industry_groups, title_groups)
+
+
+def roi_outlook_of_groups(institutions: DataFrame, jobs_by_group: DataFrame, warn_events: DataFrame,
+                          employment_projections: DataFrame, industry_groups: DataFrame,
+                          title_groups: DataFrame) -> DataFrame:
+    """The mart from adverts that are already summed per group."""
     inst = stage_institutions_df(institutions).select(
         "institution_id", "institution_name", F.col("state").alias("institution_state"),
         "roi_in_state", "roi_out_of_state", "debt_to_earnings_ratio", "value_index",
     )
     metrics = group_metrics(
-        jobs_by_group_df(stage_jobs_df(job_listings, category_groups, latest_only=latest_jobs)),
+        jobs_by_group,
         layoffs_by_group_df(stage_layoffs_df(warn_events, industry_groups)),
         projections_by_group_df(stage_projections_df(employment_projections, title_groups)),
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -220,50 +221,59 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(text, "\x00")
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    _, encode = _worker(model)
+    for b in slices(batches, "text"):
+        ids = encode(split_words(b.column("text")))
+        ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+        flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+        yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.ListArray.from_arrays(
+            pa.array(ends), pa.array(flat.astype(np.int32)))], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    pieces, _ = _worker(model)
+    strings = pa.array(pieces.all_strings, pa.binary())
+    for b in batches:
+        ids = b.column("ids")
+        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, strings.take(ids.values)), b"")
+        texts = [t.decode(errors="replace")[1:] for t in joined.to_pylist()]
+        yield pa.RecordBatch.from_arrays([b.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
+def _read(model_file: str) -> bytes:
+    with open(model_file, "rb") as f:
+        return f.read()
+
+
 def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids): the piece ids of each whole text of ``documents``; none for a NULL or empty text.
 
     Every row gives a row, also where doc_ids repeat or are NULL.
     """
-    with open(model_file, "rb") as f:
-        model = f.read()
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encode = _worker(model)
-        for b in slices(batches, "text"):
-            ids = encode(split_words(b.column("text")))
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.ListArray.from_arrays(
-                pa.array(ends), pa.array(flat.astype(np.int32)))], ["doc_id", "ids"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    kind, model = documents.schema["doc_id"].dataType.simpleString(), _read(model_file)
+    return documents.select("doc_id", "text").mapInArrow(partial(_encoded, model=model), f"doc_id {kind}, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` of the ids, without the space that encoding puts first."""
-    with open(model_file, "rb") as f:
-        model = f.read()
+    kind, model = encoded.schema["doc_id"].dataType.simpleString(), _read(model_file)
+    return encoded.select("doc_id", "ids").mapInArrow(
+        partial(_decoded, model=model), f"doc_id {kind}, ids array<int>, text string")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, _ = _worker(model)
-        strings = pa.array(pieces.all_strings, pa.binary())
-        for b in batches:
-            ids = b.column("ids")
-            joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, strings.take(ids.values)), b"")
-            texts = [t.decode(errors="replace")[1:] for t in joined.to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), ids, pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, n_pieces, ids, text): the ids of each text and the text that they decode to.
 
+    One Python worker does both, so a task holds the model once.
+    """
+    kind, model = documents.schema["doc_id"].dataType.simpleString(), _read(model_file)
 
-def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, n_pieces, ids, text): the ids of each text and the text that they decode to."""
-    return decode_pieces(encode_pieces(documents, model_file), model_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "text")
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(batches, model), model)
+
+    found = documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "text")
 
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:

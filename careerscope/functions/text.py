@@ -92,7 +92,7 @@ def clean_html(c: Column) -> Column:
     Decoding comes first, so ``&lt;b&gt;`` is removed as a tag.
     """
     decoded = decode_entities(c)
-    no_tags = F.regexp_replace(decoded, "<[^>]+>", "")
+    no_tags = F.regexp_replace(decoded, "<[^>]*>", "")
     return F.coalesce(strip_ws(collapse_ws(no_tags)), F.lit(""))
 
 

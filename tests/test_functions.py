@@ -18,8 +18,8 @@ def _one(spark, values, expr, dtype="string"):
 
 def test_clean_html(spark):
     got = _one(spark, ["<p>R&amp;D</p><p>lead</p>", "&lt;b&gt;Nurse&lt;/b&gt;&nbsp; II", "a < b and c > d",
-                       "&amp;lt;", None, " 　 x\t\ny "], clean_html)
-    assert got == ["R&Dlead", "Nurse II", "a d", "&lt;", "", "x y"]
+                       "&amp;lt;", "a <> b", None, " 　 x\t\ny "], clean_html)
+    assert got == ["R&Dlead", "Nurse II", "a d", "&lt;", "a b", "", "x y"]
 
 
 def test_parse_iso_date(spark):

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from careerscope.llm.arrow import slices
+from careerscope.llm.arrow import ragged, slices
 from careerscope.llm.word_ids import WordIds
 from careerscope.llm.worker_models import one_at_a_time
 
@@ -35,6 +35,14 @@ SPACE = "▁"
 WORDS = "\n|▁+[^▁\n]*|[^▁\n]+"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+TAIL = 3
+TAIL_BITS = 18
+PAIR_BITS = 20
+
+
+def _slot(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each key in a table of 2**bits."""
+    return (keys * _BASE >> np.uint64(64 - bits)).view(np.int64)
 
 
 class SortedKeys:
@@ -87,7 +95,12 @@ class Pieces:
             self.all_strings[i] = bytes([b])
         self.longest = max(map(len, self.strings))
         self.hashes = SortedKeys(np.array([self._hash(s) for s in self.strings], np.uint64))
-        self.asked = np.full(1 << 18, -1)
+        self.asked = np.full(1 << PAIR_BITS, -1)
+        # Which lengths the pieces have that end in the same TAIL characters: bit n for n characters.
+        self.tails = np.zeros(1 << TAIL_BITS, np.uint64)
+        long = [s for s in self.strings if len(s) >= TAIL]
+        tails = np.array([self._hash(s[-TAIL:]) for s in long], np.uint64)
+        np.bitwise_or.at(self.tails, _slot(tails, TAIL_BITS), np.array([1 << min(len(s), 63) for s in long], np.uint64))
         self._learn_merges()
 
     @staticmethod
@@ -143,7 +156,7 @@ class Pieces:
     def remembered_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """:meth:`stay_apart` for whole pieces, with the answers for recent pairs kept in ``asked``."""
         pair = a * len(self.strings) + b
-        slot = (pair.astype(np.uint64) * _BASE >> np.uint64(64 - 18)).view(np.int64)
+        slot = _slot(pair.astype(np.uint64), PAIR_BITS)
         known = self.asked[slot]
         new = np.flatnonzero(known >> 1 != pair)
         if len(new):
@@ -151,20 +164,23 @@ class Pieces:
             self.asked[slot[new]] = known[new]
         return (known & 1).astype(bool)
 
-    def encode(self, words: list[str]) -> tuple[list[int], list[int]]:
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words, ids per word)."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        found: list[list[int]] = [[]] * len(words)
+        starts, lengths, found, done = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
         for size in np.unique(sizes[sizes > 0]):
             rows = np.flatnonzero(sizes == size)
             step = max(1, 150_000 // int(size))
             for at in range(0, len(rows), step):
                 some = rows[at:at + step]
-                for row, ids in zip(some, self._encode_equal([words[r] for r in some], int(size))):
-                    found[row] = ids
-        return [i for ids in found for i in ids], [len(ids) for ids in found]
-
-    def _encode_equal(self, words: list[str], size: int) -> Iterator[list[int]]:
+                ids, counts = self._encode_equal([words[r] for r in some], int(size))
+                starts[some], lengths[some] = done + np.cumsum(counts) - counts, counts
+                found.append(ids)
+                done += len(ids)
+        return np.concatenate([np.zeros(0, np.int32), *found])[ragged(starts, lengths)], lengths
+
+    def _encode_equal(self, words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode` for words of ``size`` characters each."""
         chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(-1, size)
         prefix = np.zeros((size + 1, len(words)), np.uint64)
         for i in range(size):
@@ -174,33 +190,43 @@ class Pieces:
         last = np.full((size + 1, len(words)), -1)  # the piece that ends here; -1: a character without a piece
         back = np.ones((size + 1, len(words)), np.int32)
         for end in range(1, size + 1):
-            open_ = np.arange(len(words))
+            open_ = np.ones(len(words), bool)
+            if end >= TAIL:
+                lengths = self.tails[_slot(prefix[end] - prefix[end - TAIL] * power[TAIL], TAIL_BITS)]
             for length in range(min(end, self.longest), 0, -1):
                 start = end - length
-                at = self.hashes.find(prefix[end, open_] - prefix[start, open_] * power[length])
-                hit = np.flatnonzero(at >= 0)
-                if not len(hit):
+                rows = np.flatnonzero(open_ & (lengths >> np.uint64(min(length, 63)) & np.uint64(1)).astype(bool)
+                                      if length >= TAIL else open_)
+                if not len(rows):
                     continue
-                rows, piece = open_[hit], at[hit]
-                if start:
+                piece = self.hashes.find(prefix[end, rows] - prefix[start, rows] * power[length])
+                hit = piece >= 0
+                rows, piece = rows[hit], piece[hit]
+                if start and len(rows):
                     before = last[start, rows]
                     good = before < 0
                     good[~good] = self.remembered_apart(before[~good], piece[~good])
-                    rows, piece, hit = rows[good], piece[good], hit[good]
-                last[end, rows], back[end, rows] = piece, length
-                open_ = np.delete(open_, hit)
-                if not len(open_):
-                    break
-        ids, back = np.where(last >= 0, self.ids[last], -1).T.tolist(), back.T.tolist()
-        for word, pieces, lengths in zip(words, ids, back):
-            out, end = [], size
-            while end:
-                if pieces[end] >= 0:
-                    out.append(pieces[end])
-                else:
-                    out += self.byte_ids[list(word[end - 1].encode())[::-1]].tolist()
-                end -= lengths[end]
-            yield out[::-1]
+                    rows, piece = rows[good], piece[good]
+                last[end, rows], back[end, rows], open_[rows] = piece, length, False
+        return self._follow(chars, last, back)
+
+    def _follow(self, chars: np.ndarray, last: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, ids per word) along the backpointers from each word's end."""
+        used = np.zeros((len(chars), len(last)), bool)
+        rows, end = np.arange(len(chars)), np.full(len(chars), len(last) - 1)
+        while len(rows):
+            used[rows, end] = True
+            end = end - back[end, rows]
+            rows, end = rows[end > 0], end[end > 0]
+        word, at = np.nonzero(used)
+        piece = last[at, word]
+        ids, sizes = self.ids[piece].astype(np.int32), np.ones(len(piece), np.int64)
+        if len(bare := np.flatnonzero(piece < 0)):
+            spelt = [self.byte_ids[list(chr(c).encode())] for c in chars[word[bare], at[bare] - 1]]
+            sizes[bare] = [len(x) for x in spelt]
+            ids = np.repeat(ids, sizes)
+            ids[np.repeat(piece < 0, sizes)] = np.concatenate(spelt)
+        return ids, np.bincount(word, sizes, len(chars)).astype(np.int64)
 
 
 @one_at_a_time

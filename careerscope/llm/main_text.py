@@ -2,8 +2,11 @@
 
 A page's elements are read in order into blocks of text.  Parts that HTML
 itself sets apart (menus, footers, asides, forms, scripts) or that are named
-so (advert, cookie notice, comments) are left out, and of the rest the
-article, else the main part, else the body is taken.
+so (advert, cookie notice, comments) are left out.  Of the rest the article
+is taken, the main part where most of its text lies outside articles, or the
+body where there is neither.  An article inside a part named so, as in a
+column called "sidebar", is taken if the page has more text there than
+elsewhere.
 
 What a site repeats is found by counting: each subtree of the whole page is
 hashed, also in menus, adverts and footers, Spark counts on how many pages of
@@ -14,7 +17,9 @@ pages are deleted.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,23 +44,45 @@ UNSHOWN = DROPPED - frozenset("aside button dialog footer form menu nav search".
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div main body td th".split())
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|related|respond|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|complementary|contentinfo|search|site-header|page-header)(?:$|[\s_-])", re.IGNORECASE)
+COMMENTS = frozenset("comment comments disqus respond".split())
+# Words that name a part beside the article, in a class, an id or a role ...
+BESIDE = COMMENTS | frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary
+    consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo
+    related search share sharing sidebar social sponsor sponsored subscribe toolbar""".split())
+# ... and words that may stand with them in such a name.
+AROUND = frozenset("""area bar block body bottom box button buttons container content form global group inner item items left
+    links list main message outer page panel post posts primary right secondary section site slot thread top unit widget
+    wrap wrapper""".split())
+HEADERS = frozenset(["site-header", "page-header"])
+IN_NAMED, IN_MAIN, IN_ARTICLE = 1, 2, 4
+
+
+@lru_cache(maxsize=10_000)
+def beside(names: str) -> frozenset[str]:
+    """The words of ``names`` that say that a part is not the article.
+
+    A name counts as a whole: "cookie-notice" does, "with-sidebar" and "commentary" do not.
+    """
+    found = set()
+    for name in names.lower().split():
+        words = {w for w in re.split(r"[\d_-]+", name) if w}
+        if name in HEADERS or words <= BESIDE | AROUND:
+            found |= {name} if name in HEADERS else words & BESIDE
+    return frozenset(found)
 
 
 class PageBlocks(HTMLParser):
-    """Reads a page into ``blocks`` of text and ``elements`` (tag, first block, end, rank of the part it is in)."""
+    """Reads a page into ``blocks`` of text and ``elements`` (tag, first block, end)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[str] = []
-        self.ranks: list[int] = []
+        self.places: list[int] = []  # per block, the kinds of parts around it
         self.elements: list[tuple[str, int, int]] = []
         self.left_out: list[str] = []  # the blocks of dropped parts
         self.left_out_elements: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, int, bool, int]] = []  # tag, first block, dropped, rank
+        # Tag, first block, whether it is dropped (1: by its name alone), the kinds of parts around it.
+        self._open: list[tuple[str, int, int, int]] = []
         self._unshown = 0  # open elements whose text is not shown
         self._text: list[str] = []
         self.feed(html)
@@ -63,6 +90,9 @@ class PageBlocks(HTMLParser):
         while self._open:
             self._end()
         self._flush()
+        # Subtrees are hashed from their blocks' hashes, so that nesting does not read the text again.
+        self.marks = [xxhash.xxh3_64_digest(t) for t in self.blocks]
+        self.left_out_marks = [xxhash.xxh3_64_digest(t) for t in self.left_out]
 
     def _flush(self) -> None:
         if self._text:
@@ -71,7 +101,7 @@ class PageBlocks(HTMLParser):
                     self.left_out.append(text)
                 else:
                     self.blocks.append(text)
-                    self.ranks.append(self._open[-1][3] if self._open else 0)
+                    self.places.append(self._open[-1][3] if self._open else 0)
             self._text = []
 
     def _end(self) -> None:
@@ -105,22 +135,24 @@ class PageBlocks(HTMLParser):
             self._text.append(" ")
         if tag in VOID:
             return
-        _, _, dropped, rank = self._open[-1] if self._open else ("", 0, False, 0)
-        if not dropped:
+        _, _, dropped, place = self._open[-1] if self._open else ("", 0, 0, 0)
+        if dropped < 2:
             found = {k: v or "" for k, v in attrs}
-            named = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-            dropped = (tag in DROPPED or tag == "header" and rank < 2 or "hidden" in found
-                       or found.get("aria-hidden") == "true" or tag not in ("html", "body", "article", "main")
-                       and bool(named.strip()) and bool(BOILERPLATE.search(named))
-                       or tag == "article" and "comment" in named)
-            if tag == "article" or found.get("itemprop") == "articleBody":
-                rank = 2
-            elif tag == "main" or found.get("role") == "main":
-                rank = max(rank, 1)
+            kind = (IN_ARTICLE if tag == "article" or found.get("itemprop") == "articleBody"
+                    else IN_MAIN if tag == "main" or found.get("role") == "main" else 0)
+            words = beside(" ".join(found.get(k, "") for k in ("class", "id", "role")))
+            if (tag in DROPPED or tag == "header" and not place & IN_ARTICLE or "hidden" in found
+                    or found.get("aria-hidden") == "true" or words & COMMENTS and tag not in ("html", "body", "main")):
+                dropped = 2
+            elif words and tag not in ("html", "body", "article", "main"):
+                dropped = 1
+            elif kind or not dropped:
+                place |= kind | (IN_NAMED if dropped else 0)
+                dropped = 0
         if dropped and (not self._open or not self._open[-1][2]):
             self._flush()
         self._unshown += tag in UNSHOWN
-        self._open.append((tag, len(self.left_out if dropped else self.blocks), dropped, rank))
+        self._open.append((tag, len(self.left_out if dropped else self.blocks), dropped, place))
 
     def handle_endtag(self, tag: str) -> None:
         self._close_open({tag}, frozenset())
@@ -131,10 +163,18 @@ class PageBlocks(HTMLParser):
 
     def main_part(self) -> tuple[list[int], list[tuple[int, int, int]]]:
         """The blocks of the article, the main part or the page, and the subtrees in it as (hash, first, end)."""
-        best = max(self.ranks, default=0)
-        kept = [i for i, r in enumerate(self.ranks) if r == best]
+        size = Counter()
+        for text, place in zip(self.blocks, self.places):
+            size[place] += len(text)
+        named = sum(n for place, n in size.items() if place & IN_NAMED)
+        where = IN_NAMED if 2 * named > size.total() else 0
+        sizes = {place: n for place, n in size.items() if place & IN_NAMED == where}
+        article = sum(n for place, n in sizes.items() if place & IN_ARTICLE)
+        main = sum(n for place, n in sizes.items() if place & (IN_ARTICLE | IN_MAIN) == IN_MAIN)
+        part = IN_ARTICLE if article > main else IN_MAIN if main else 0
+        kept = [i for i, place in enumerate(self.places) if place & IN_NAMED == where and place & part == part]
         inside = set(kept)
-        trees = [(_tree(tag, self.blocks[first:end]), first, end)
+        trees = [(_tree(tag, self.marks[first:end]), first, end)
                  for tag, first, end in self.elements if first in inside and end - 1 in inside]
         return kept, trees
 
@@ -144,12 +184,12 @@ class PageBlocks(HTMLParser):
         In dropped parts only those of several blocks count, as an article's
         list or heading may well name what a menu names.
         """
-        return {_tree(tag, self.blocks[first:end]) for tag, first, end in self.elements} | {
-            _tree(tag, self.left_out[first:end]) for tag, first, end in self.left_out_elements if end - first > 1}
+        return {_tree(tag, self.marks[first:end]) for tag, first, end in self.elements} | {
+            _tree(tag, self.left_out_marks[first:end]) for tag, first, end in self.left_out_elements if end - first > 1}
 
 
-def _tree(tag: str, blocks: list[str]) -> int:
-    return xxhash.xxh3_64_intdigest("\n".join([tag, *blocks])) - (1 << 63)
+def _tree(tag: str, marks: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b"".join([*marks, tag.encode()])) - (1 << 63)
 
 
 def url_host(url: Column) -> Column:

@@ -1,3 +1,5 @@
+import pytest
+
 from careerscope.llm.main_text import main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
@@ -40,3 +42,30 @@ def test_templates_are_counted_on_whole_pages(spark):
     rows += [(i, "https://site.test/", f"<div>{menu}</div>{offer}<p>Page {i}") for i in range(14, 20)]
     got = _texts(spark, rows)
     assert got[3] == "Story 3\nNews" and got[15] == "Page 15"
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="layout with-sidebar"><article><p>Story</article></div>', "Story"),
+    ('<div class="no-comments"><p>Story</div>', "Story"),
+    ('<article class="commentary"><p>Story</article>', "Story"),
+    ('<main><p>The long text of the page</main><article>Teaser</article>', "The long text of the page"),
+    ('<main><p>The long text<article>Teaser</article></main>', "The long text\nTeaser"),
+    ('<div class="sidebar-left"><p>Menu</p><article><p>The whole story</article></div><p>Top', "The whole story"),
+    ('<p>The whole story</p><div class="related-posts"><article>Teaser</article></div>', "The whole story"),
+    ('<article>Story</article><section id="comments"><article class="comment">A long answer to it</article></section>', "Story"),
+    ('<div class="Cookie_Notice top-2">We use cookies</div><p>Story', "Story"),
+])
+def test_parts_are_told_by_whole_names_and_by_their_text(spark, html, text):
+    assert _texts(spark, [(1, "https://site.test/", html)]) == {1: text}
+
+
+def test_a_repeated_part_without_a_name_is_removed(spark):
+    offer = "<div><p>Our weekly offer</p><p>Call today</p></div>"
+    rows = [(i, "https://site.test/", f"<p>Page {i}</p>{offer}<p>End {i}") for i in range(12)]
+    assert _texts(spark, rows) == {i: f"Page {i}\nEnd {i}" for i in range(12)}
+
+
+def test_repeated_ids_and_other_columns(spark):
+    rows = [(1, "u", "<p>a", "x"), (1, "u", "<p>a", "y"), (None, "u", "<p>b", "z")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, template string")
+    assert sorted(r.text for r in main_text(pages).collect()) == ["a", "a", "b"]

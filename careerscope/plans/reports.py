@@ -19,6 +19,7 @@ from careerscope.functions.dates import month_start
 from careerscope.functions.numbers import safe_ratio, to_float
 from careerscope.functions.text import normalize_name
 from careerscope.operators.dedupe import keep_first
+from careerscope.operators.unbeaten import unbeaten
 from careerscope.plans import models as _m
 from careerscope.plans.models import GROUP, stage_institutions_df, stage_jobs_df, stage_layoffs_df
 from careerscope.sources.tables import Tables
@@ -269,6 +270,15 @@ def top_institutions_by_roi_df(inst: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("state", F.col("rank").cast("int"), "institution_id", "institution_name", "roi_in_state")
 
 
+def institution_value_frontier_df(inst: DataFrame) -> DataFrame:
+    """Colleges that no other one beats on price, debt, earnings and completion together."""
+    lower, higher = ["avg_net_price", "median_debt"], ["earnings_10yrs", "completion_rate"]
+    known = [F.nanvl(F.col(c), F.lit(None)).isNotNull() for c in lower + higher]
+    rated = inst.select("institution_id", "institution_name", "state", *lower, *higher).where(
+        known[0] & known[1] & known[2] & known[3] & (F.col("earnings_10yrs") > 0))
+    return unbeaten(rated, lower, higher)
+
+
 def state_labour_market_summary_df(jobs: DataFrame, warn: DataFrame, inst: DataFrame) -> DataFrame:
     j = jobs.where(F.col("state").isNotNull()).groupBy("state").agg(
         F.count(F.lit(1)).alias("job_postings"), F.count_distinct("job_id").alias("distinct_adverts"),
@@ -550,3 +560,21 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY roi_in_state
                                         institution_name) AS INTEGER) AS rank FROM o)
 SELECT state, rank, institution_id, institution_name, roi_in_state FROM r WHERE rank <= 10
 """
+
+
+def institution_value_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return institution_value_frontier_df(Tables(spark, folder).institutions)
+
+
+INSTITUTION_VALUE_FRONTIER_SQL = """
+WITH c AS (SELECT institution_id, institution_name, state, avg_net_price, median_debt, earnings_10yrs, completion_rate
+           FROM institutions
+           WHERE NOT isnan(avg_net_price) AND NOT isnan(median_debt) AND NOT isnan(earnings_10yrs)
+             AND NOT isnan(completion_rate) AND earnings_10yrs > 0)
+SELECT * FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM c b
+  WHERE b.avg_net_price <= c.avg_net_price AND b.median_debt <= c.median_debt AND b.earnings_10yrs >= c.earnings_10yrs
+    AND b.completion_rate >= c.completion_rate
+    AND (b.avg_net_price < c.avg_net_price OR b.median_debt < c.median_debt OR b.earnings_10yrs > c.earnings_10yrs
+         OR b.completion_rate > c.completion_rate))
+"""

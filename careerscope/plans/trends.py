@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from careerscope.functions.dates import month_start
 from careerscope.functions.text import normalize_name
+from careerscope.operators.dedupe import keep_last
 from careerscope.plans.models import GROUP, STAGE_PROJECTIONS_SQL, stage_projections_df
 from careerscope.sources.tables import Tables
 
@@ -101,6 +102,27 @@ def degree_requirement_outlook_df(stg_projections: DataFrame) -> DataFrame:
                       growth.alias("growth_pct"), "avg_wage")
 
 
+def layoff_waves_by_company_df(warn: DataFrame, days: int = 90) -> DataFrame:
+    """Waves of an employer's layoff notices: each at most ``days`` after the one before.
+
+    Of the notices for one company, date and state the one loaded last counts.
+    Notices are summed per company and date before they are put in order.
+    """
+    notices = keep_last(warn.select(
+        normalize_name(F.col("company")).alias("company_key"), F.col("effective_date").cast("date").alias("day"), "state",
+        "load_timestamp", "number_of_workers").where("company_key is not null and day is not null"),
+        ["company_key", "day", "state"], ["load_timestamp", "number_of_workers"])
+    daily = notices.groupBy("company_key", "day").agg(
+        F.count("*").alias("notices"), F.collect_set("state").alias("states"), F.sum("number_of_workers").alias("workers"))
+    order = Window.partitionBy("company_key").orderBy("day")
+    starts = F.coalesce(F.datediff("day", F.lag("day").over(order)) > days, F.lit(True))
+    waves = daily.withColumn("starts", starts.cast("int")).withColumn("wave", F.sum("starts").over(order))
+    return waves.groupBy("company_key", "wave").agg(
+        F.min("day").alias("wave_start"), F.max("day").alias("wave_end"), F.sum("notices").alias("notices"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("states")))).cast("bigint").alias("states"),
+        F.sum("workers").cast("bigint").alias("workers_laid_off")).drop("wave")
+
+
 def vacancy_survival_by_category_df(jobs: DataFrame) -> DataFrame:
     """Share of a category's vacancies still listed after each number of days (Kaplan-Meier).
 
@@ -185,6 +207,19 @@ SELECT occupation_group, typical_entry_level_education, occupations, annual_open
 FROM g
 """
 
+LAYOFF_WAVES_BY_COMPANY_SQL = f"""
+WITH w AS (SELECT {_COMPANY} AS company_key, CAST(effective_date AS DATE) AS d, state, number_of_workers, load_timestamp
+           FROM warn_events),
+n AS (SELECT * FROM w WHERE company_key IS NOT NULL AND d IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY company_key, d, state
+                                 ORDER BY load_timestamp DESC, number_of_workers DESC NULLS LAST) = 1),
+g AS (SELECT *, coalesce(d - lag(d) OVER (PARTITION BY company_key ORDER BY d, state) > 90, true)::INT AS starts FROM n),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY company_key ORDER BY d, state) AS wave FROM g)
+SELECT company_key, min(d) AS wave_start, max(d) AS wave_end, count(*) AS notices, count(DISTINCT state) AS states,
+       CAST(sum(number_of_workers) AS BIGINT) AS workers_laid_off
+FROM v GROUP BY company_key, wave
+"""
+
 VACANCY_SURVIVAL_BY_CATEGORY_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY load_date DESC, category DESC NULLS LAST) AS k
            FROM job_listings WHERE job_id IS NOT NULL),
@@ -201,3 +236,7 @@ SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY category ORDER BY day
 
 def forecast_category_demand(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_category_demand_df(Tables(spark, folder).job_listings)
+
+
+def layoff_waves_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    return layoff_waves_by_company_df(Tables(spark, folder).warn_events)

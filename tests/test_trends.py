@@ -10,7 +10,7 @@ from tests.oracle import assert_same_rows
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["salary_growth_by_category", "hiring_around_layoffs", "degree_requirement_outlook",
-                                  "vacancy_survival_by_category"])
+                                  "vacancy_survival_by_category", "layoff_waves_by_company"])
 def test_matches_reference_sql(spark, data_root, scale, name):
     folder = os.path.join(data_root, scale)
     assert_same_rows(getattr(trends, name)(spark, folder), folder, getattr(trends, name.upper() + "_SQL"))

@@ -3,8 +3,9 @@
 The counts are turned into a vector of shares.  For each language and source
 the centre and spread of these vectors are estimated by minimum covariance
 determinant, from the three quarters of its texts that lie closest together,
-so odd texts do not blur what is usual.  A text is rejected if its
-Mahalanobis distance from the centre is beyond ``CUTOFF``.
+so odd texts do not blur what is usual.  The search has several starts; after
+``TRIALS`` steps the one with the least determinant goes on.  A text is
+rejected if its Mahalanobis distance from the centre is beyond ``CUTOFF``.
 
 Each concentration step is one pass over narrow rows.  Distances are counted
 in fine bins with the sums that the next centre and spread need, so a group of
@@ -36,6 +37,7 @@ CORE = 0.75         # share of texts the estimate rests on
 CONSISTENCY = 1.49  # makes their spread that of all texts, if these are normal: CORE over the share of chi-square(6) below the CORE quantile of chi-square(4)
 CUTOFF = 40.0       # squared distance; normal texts pass it once in about 20 million
 STEPS = 8
+TRIALS = 3
 MIN_TEXTS = 40      # sources with fewer are judged together, by language
 
 _NOT_A_START = bytes([9, 10, 11, 12, 13, 32, *range(0x80, 0xC0)])  # white space and bytes within a character
@@ -87,12 +89,12 @@ def _distance() -> Column:
                F.lit(0.0))
 
 
-_ESTIMATE = "cell string, centre array<double>, inverse array<double>"
+_ESTIMATE = "cell string, start int, centre array<double>, inverse array<double>, determinant double"
 _PAIRS = [(i, j) for i in range(FEATURES) for j in range(i, FEATURES)]
 
 
 def _closest(bins: pd.DataFrame) -> pd.DataFrame:
-    """Centre and inverse spread of the closest ``CORE`` of a cell's texts, from its bins of distance."""
+    """Centre and spread of the closest ``CORE`` of a cell's texts from one start, from its bins of distance."""
     bins = bins.sort_values("bin")
     n = bins["n"].to_numpy(float)
     wanted = np.ceil(CORE * n.sum())
@@ -102,24 +104,48 @@ def _closest(bins: pd.DataFrame) -> pd.DataFrame:
     spread = np.zeros((FEATURES, FEATURES))
     for i, j in _PAIRS:
         spread[i, j] = spread[j, i] = sums[f"s{i}{j}"] - centre[i] * centre[j]
-    inverse = np.linalg.inv(CONSISTENCY * spread + np.diag(FLOOR ** 2))
-    return pd.DataFrame({"cell": [bins["cell"].iloc[0]], "centre": [centre.tolist()],
-                         "inverse": [inverse.ravel().tolist()]})
+    spread = CONSISTENCY * spread + np.diag(FLOOR ** 2)
+    return pd.DataFrame({"cell": [bins["cell"].iloc[0]], "start": [bins["start"].iloc[0]], "centre": [centre.tolist()],
+                         "inverse": [np.linalg.inv(spread).ravel().tolist()], "determinant": [np.linalg.det(spread)]})
+
+
+def _starts(vectors: DataFrame) -> DataFrame:
+    """(cell, start, centre, inverse): where the search begins in each cell.
+
+    That is at the medians, with the least spread and with that of the middle
+    half, and at the means with the spread of all texts.
+    """
+    each = range(FEATURES)
+    middle = vectors.groupBy("cell").agg(*[
+        a for i in each for a in (F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}"),
+                                  F.avg(f"x{i}").alias(f"m{i}"), F.stddev_pop(f"x{i}").alias(f"d{i}"))])
+
+    def start(centre: list[Column], deviation: list[Column]) -> Column:
+        inverse = [F.pow(F.greatest(deviation[i], F.lit(float(FLOOR[i]))), F.lit(-2.0)) if i == j else F.lit(0.0)
+                   for i in each for j in each]
+        return F.struct(F.array(*centre).alias("centre"), F.array(*inverse).alias("inverse"))
+
+    medians = [F.col(f"q{i}")[1] for i in each]
+    return middle.select("cell", F.posexplode(F.array(
+        start(medians, [F.lit(0.0)] * FEATURES),
+        start(medians, [(F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35 for i in each]),
+        start([F.col(f"m{i}") for i in each], [F.col(f"d{i}") for i in each]))).alias("start", "s")).select("cell", "start", "s.*")
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """(cell, centre, inverse) for each cell of ``vectors`` (cell, x0..) with at least ``MIN_TEXTS`` rows."""
-    at = F.array(*[F.percentile_approx(f"x{i}", F.lit(0.5), F.lit(1000)) for i in range(FEATURES)])
-    start = vectors.groupBy("cell").agg(at.alias("centre"), F.count("*").alias("n")).where(F.col("n") >= MIN_TEXTS)
-    flat = np.diag(FLOOR ** -2.0).ravel().tolist()
-    found = written(start.select("cell", "centre", F.lit(flat).alias("inverse")), "estimates")
+    """(cell, centre, inverse) for each cell of ``vectors`` (cell, x0..)."""
+    found = written(_starts(vectors), "estimates")
     sums = [F.sum(f"x{i}").alias(f"s{i}") for i in range(FEATURES)]
     sums += [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in _PAIRS]
-    for _ in range(STEPS):
+    for step in range(1, STEPS + 1):
         near = vectors.join(found, "cell").withColumn("bin", F.floor(8 * F.log2(_distance() + 0.01)))
-        bins = near.groupBy("cell", "bin").agg(F.count("*").alias("n"), *sums)
-        found = written(bins.groupBy("cell").applyInPandas(_closest, _ESTIMATE), "estimates")
-    return found
+        bins = near.groupBy("cell", "start", "bin").agg(F.count("*").alias("n"), *sums)
+        found = bins.groupBy("cell", "start").applyInPandas(_closest, _ESTIMATE)
+        if step == TRIALS:
+            least = F.min_by(F.struct("start", "centre", "inverse"), F.struct("determinant", "start"))
+            found = found.groupBy("cell").agg(least.alias("s")).select("cell", "s.*")
+        found = written(found, "estimates")
+    return found.select("cell", "centre", "inverse")
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -129,8 +155,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     ``MAX_REPEAT_PERCENT`` of them in three-word runs that occur twice; NULL
     and empty texts have no words and fail.  The usual is learnt from the
     others.  NULL is a language or source of its own.  The small sources of
-    a language are judged together; if even these have too few texts for an
-    estimate, ``distance`` is NULL and the texts stay.
+    a language are judged together, however few texts they have.  ``distance``
+    is NULL where all texts of such a group fail the base limits.  Repeated
+    rows are judged each.
     """
     counted = written(_counted(documents), "counts").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
@@ -141,7 +168,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     counted = counted.join(alone, "cell", "left").withColumn("cell", F.when(F.col("alone"), F.col("cell")).otherwise(language))
     estimates = robust_estimates(counted.where("not base_failed").select("cell", *_vector()))
     judged = counted.select("*", *_vector()).join(estimates, "cell", "left").withColumn("distance", _distance())
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)
+    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(False))
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -64,6 +65,41 @@ def test_outliers_among_plain_texts(documents):
     assert all(got[i].base_failed for i in range(320, 323))
 
 
+def test_estimates_reject_what_the_least_determinant_of_all_subsets_does(spark):
+    rng, floor = np.random.default_rng(3), np.diag(text_outliers.FLOOR ** 2)
+    cells = {}
+    for cell, odd in (("a", 0), ("b", 3), ("c", 4)):
+        points = rng.normal([1.5, 0, 0, 0.3], [0.1, 0.05, 0.05, 0.1], (16, 4))
+        points[:odd] += [0.2, 4, 0, 1]  # odd texts that lie together
+        cells[cell] = points
+    rows = [(cell, *map(float, p)) for cell, points in cells.items() for p in points]
+    vectors = spark.createDataFrame(rows, "cell string, x0 double, x1 double, x2 double, x3 double")
+    found = {r.cell: r for r in text_outliers.robust_estimates(vectors).collect()}
+
+    def rejected(points, centre, inverse):
+        d = points - centre
+        return (np.einsum("ni,ij,nj->n", d, inverse, d) > text_outliers.CUTOFF).tolist()
+
+    for (cell, points), odd in zip(cells.items(), (0, 3, 4)):
+        subsets = (points[list(s)] for s in combinations(range(16), 12))
+        spread, best = min(((text_outliers.CONSISTENCY * np.cov(s.T, bias=True) + floor, s) for s in subsets),
+                           key=lambda x: np.linalg.det(x[0]))
+        want = rejected(points, best.mean(axis=0), np.linalg.inv(spread))
+        r = found[cell]
+        assert rejected(points, np.array(r.centre), np.array(r.inverse).reshape(4, 4)) == want == [i < odd for i in range(16)]
+
+
+def test_few_texts_repeated_rows_and_empty_tables_are_judged(documents):
+    plain = "some plain words that say this and that of a day in town " * 2
+    texts = [" ".join(random.Random(i).sample((plain + "with more of it and a river near the old mill road").split() * 3, 60))
+             for i in range(8)]
+    junk = " ".join(f"$$$$$%%%%{i}" for i in range(60))
+    rows = [*enumerate(texts), (3, texts[3]), (None, texts[4]), (9, junk)]
+    got = text_outliers.judge_quality(documents(rows)).collect()
+    assert len(got) == len(rows) and [r.doc_id for r in got if not r.kept and not r.base_failed] == [9]
+    assert text_outliers.judge_quality(documents(["x"]).limit(0)).count() == 0
+
+
 def test_url_rules_and_model(spark):
     urls = ["https://A.org/x", "http://www.example.org/es/1", "http://example.org/en/12?q", "https://x.org", None, "no url",
             "https://notexample.org/es/", "ftp://big-casino.test/en/3", "https://garden.test/en/3#/de/"]

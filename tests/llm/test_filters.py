@@ -111,6 +111,15 @@ def test_url_rules_and_model(spark):
     assert (got[2].host, got[2].path, got[4].host, got[5].path) == ("example.org", "/en/12", "", "")
 
 
+def test_urls_of_repeated_rows_and_empty_tables(spark):
+    rows = [(1, "https://a.org/x", "own"), (1, "https://a.org/x", "own"), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, verdict string")
+    labelled = url_filter.labelled_urls(spark)
+    got = url_filter.judge_urls(pages, labelled).select("page_id", "host", "rule").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "a.org", "org/"), (1, "a.org", "org/"), (None, "", None)]
+    assert url_filter.judge_urls(pages.limit(0), labelled).count() == 0
+
+
 def test_shards_fit_their_limit(spark, documents, tmp_path):
     rng = random.Random(8)
     texts = ["x" * rng.randrange(2000) for _ in range(400)] + ["y" * 9000, None, ""]

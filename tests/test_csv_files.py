@@ -32,6 +32,25 @@ def test_files_are_merged_in_turn_and_counted(spark, tmp_path):
         ("", 5), ("", 5), ("Acme", 20), ('Say "hi", Inc', 1), ("Two\nlines", 3)]
 
 
+def test_many_files_take_few_jobs_and_keep_their_order(spark, tmp_path):
+    # Made up for the test: each file amends the notice of the one before; every third has its columns reversed.
+    files = []
+    for n in range(40):
+        lines = [_line("Acme", n), _line(f"c{n // 2}", n), _line("", n)]
+        header = HEADER
+        if n % 3 == 0:
+            header, *lines = [",".join(reversed(x.split(","))) for x in (HEADER, *lines)]
+        files.append(("layoffs", f"f{n}", _file(tmp_path, f"{99 - n} 5%+a.csv", *lines, header=header)))
+    spark.sparkContext.setJobGroup("many files", "")
+    out = loads.load_csv_files_into(spark, files, {"layoffs": f"{tmp_path}/events"}, f"{tmp_path}/work").collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many files")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [tuple(r)[1:] for r in out] == [(f"f{n}", 3, 3, 3 - (n > 0) - n % 2, (n > 0) + n % 2) for n in range(40)]
+    rows = sorted((r.company or "", r.number_of_workers) for r in spark.read.parquet(f"{tmp_path}/events").collect())
+    assert rows == sorted([("Acme", 39), *((f"c{k}", 2 * k + 1) for k in range(20)), *(("", n) for n in range(40))])
+    assert len(jobs) < 80
+
+
 def test_a_bad_file_leaves_the_table(spark, tmp_path):
     table = f"{tmp_path}/events"
     good = _file(tmp_path, "a.csv", _line("Acme", 10))

@@ -33,7 +33,6 @@ OPEN_DAYS = 14
 PLACE = ["category_pos", "search_area", "page", "pos"]  # the order in which a run's adverts are taken
 OFFERS = ("run_date date, job_id string, category_pos int, search_area string, page int, pos int, page_id bigint, "
           "advert string")
-CHOSEN = "run_date date, job_id string, advert string"
 _STATE = "remembered string"
 
 
@@ -102,25 +101,15 @@ def offers_before_stop(offers: DataFrame, days: int = OPEN_DAYS) -> DataFrame:
 
 
 def chosen_offers(offers: DataFrame, days: int = OPEN_DAYS) -> DataFrame:
-    """(run_date, job_id, advert) for each advert whose first offer is another now; ``advert`` is NULL if none is left."""
-    def choose(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        held = _remembered(state)  # place: advert, NULL once it was taken back
-        before = _first(held)
-        for r in _rows(frames):
-            place = json.dumps([*(r[c] for c in PLACE), r["page_id"]])
-            if r["advert"] is None or place not in held:
-                held[place] = r["advert"]
-        _remember(state, held, key[0])
-        if (now := _first(held)) != before or now is None:
-            yield pd.DataFrame([(*key, now)], columns=["run_date", "job_id", "advert"])
-
-    return _until_late(offers, days).groupBy("run_date", "job_id").applyInPandasWithState(
-        choose, CHOSEN, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
-
-
-def _first(held: dict[str, str | None]) -> str | None:
-    left = [(json.loads(place), advert) for place, advert in held.items() if advert is not None]
-    return min(left)[1] if left else None
+    """(run_date, job_id, advert) for each advert with new offers: its first one now; ``advert`` is NULL if none is left.
+
+    Adverts are many and have few offers each, so their state is an aggregate
+    of Spark's own, without a Python call per advert.
+    """
+    place = F.struct(*PLACE, "page_id")
+    held = _until_late(offers, days).groupBy("day", "run_date", "job_id").agg(
+        F.collect_set(F.struct(place.alias("place"), "advert")).alias("held"))
+    taken_back = F.transform(F.filter("held", lambda o: o.advert.isNull()), lambda o: o.place)
+    left = F.filter("held", lambda o: o.advert.isNotNull() & ~F.array_contains(F.col("taken_back"), o.place))
+    return held.withColumn("taken_back", taken_back).select(
+        "run_date", "job_id", F.array_min(left).getField("advert").alias("advert"))

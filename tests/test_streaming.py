@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from careerscope.operators.quality import CheckFailed
 from careerscope.plans import feeds, history, loads
 from careerscope.sources.schemas import JOB_LISTINGS, JOB_PAGES
-from careerscope.streaming import increments, jobs, runs
+from careerscope.streaming import advert_state, increments, jobs, runs
 from tests.oracle import assert_same_rows
 
 ADVERT = ["job_id", "load_date", "job_title", "company", "salary_avg", "posting_date", "state", "category"]
@@ -72,6 +72,13 @@ def test_an_empty_page_takes_later_adverts_back(spark, tmp_path):
         assert spark.read.format("statestore").load(f"{tmp_path}/work/{state}").count() == 1
 
 
+def test_adverts_are_chosen_without_a_python_call_each(spark, tmp_path, capsys):
+    offers = spark.readStream.schema(advert_state.OFFERS).parquet(str(tmp_path))
+    advert_state.chosen_offers(offers).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_stream_of_notices_equals_null_safe_upsert(spark, data_root):
     folder = os.path.join(data_root, "odd")
     assert _rows(runs.stream_layoff_notices(spark, folder)) == _rows(

@@ -1,7 +1,7 @@
 import random
 
 from careerscope.functions.text import normalize_name
-from careerscope.plans.lookup_fixes import lookup_fixes, propose_lookup_fixes
+from careerscope.plans.lookup_fixes import lookup_fixes, propose_lookup_fixes, spelling_cuts
 from careerscope.sources.tables import Tables
 from pyspark.sql import functions as F
 
@@ -41,6 +41,23 @@ def test_planted_variants_are_found(spark):
     assert all(r.occupation_groups == ["a", "b"] and r.affected_rows == [*values, *values[:50]].count(v) for v, r in found.items())
 
 
+def test_two_edits_leave_a_common_cut_and_a_common_ending_none(spark):
+    # Made up for the test: many names with one ending.
+    pairs = [("gorbaker planners", "gorbaker planners"), ("gorbaker planners", "orbaker planers"),
+             ("gorbaker planners", "gxrbaker plannxrs"), ("gorbaker planners", "xgorbaker plannersx"),
+             ("gorbaker planners", "gorbaker plannexrz"), ("gorbaker planners", "tilmeson planners")]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    shared = rows.select("b", F.arrays_overlap(spelling_cuts(F.col("a")), spelling_cuts(F.col("b"))).alias("s")).collect()
+    assert [r.s for r in shared] == [True] * 5 + [False]
+
+
+def test_a_key_three_edits_away_does_not_hide_a_better_one(spark):
+    rows = spark.createDataFrame([("Ovrashalgil Operators",)], "value string")
+    groups = spark.createDataFrame([("Jovahalgil Operators", "a"), ("Calrashalgil Operators", "a")],
+                                   "name string, occupation_group string")
+    assert [r.proposed_key for r in lookup_fixes(rows, groups).collect()] == ["Calrashalgil Operators"]
+
+
 def test_proposals_for_the_tables(spark, sf001):
     t = Tables(spark, sf001)
     found = {(r.lookup_type, r.raw_value): r.proposed_key for r in propose_lookup_fixes(spark, sf001).collect()}

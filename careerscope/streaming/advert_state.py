@@ -3,9 +3,9 @@
 A batch reads only its own pages.  Two keyed states carry what earlier ones
 mean for it:
 
-* each sequence of pages (run date, area, category) knows its first empty page
-  and which adverts came from the pages before it.  An empty page that lands
-  after later pages takes their adverts back;
+* each area of a run knows, for its sequences of pages (one per category), the
+  first empty page and which adverts came from the pages before it.  An empty
+  page that lands after later pages takes their adverts back;
 * each advert of a run knows all places where it was offered.  The first one in
   order of the search counts, however late its page lands, and the next one
   steps in if it is taken back.
@@ -24,35 +24,34 @@ from datetime import date
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from careerscope.plans.feeds import flat_adverts
-from careerscope.sources.pages import advert_count, parse_advert_page
+from careerscope.sources.pages import ADVERT, advert_count, parse_advert_page
 
 OPEN_DAYS = 14
 PLACE = ["category_pos", "search_area", "page", "pos"]  # the order in which a run's adverts are taken
 OFFERS = ("run_date date, job_id string, category_pos int, search_area string, page int, pos int, page_id bigint, "
           "advert string")
+# What the JSON of an advert holds: the advert as parsed and the category requested.
+OFFER = T.StructType([T.StructField("a", ADVERT), T.StructField("category", T.StringType())])
+_HELD = ["sequence", "category_pos", "search_area", "page", "page_id", "job_ids"]
+_PAGES = ("run_date date, sequence string, category_pos int, search_area string, page int, page_id bigint, job_ids array<string>, "
+          "adverts array<string>")
 _STATE = "remembered string"
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages that were fetched, with their ``adverts``, how many were ``found`` and the category requested."""
-    parsed = pages.where("status = 200").withColumn("adverts", parse_advert_page(F.col("body"))).drop("body")
-    return parsed.withColumns({"found": advert_count(F.col("adverts")), "sequence": F.col("category")})
-
-
 def page_offers(pages: DataFrame) -> DataFrame:
-    """One row per advert with an id and a title, as JSON, and one without an id per empty page."""
-    parsed = parsed_pages(pages)
-    flat = flat_adverts(parsed.where("found > 0"), "page_id", "sequence")
-    whole = F.to_json(F.struct(*[c for c in flat.columns if c not in ("page_id", "sequence")]))
-    adverts = flat.where("job_id <> '' and job_title <> ''").select(
-        "run_date", "sequence", "job_id", *PLACE, "page_id", whole.alias("advert"))
-    empty = parsed.where("found = 0").select(
-        "run_date", "sequence", F.lit(None).cast("string").alias("job_id"), "category_pos",
-        "search_area", "page", F.lit(0).alias("pos"), "page_id", F.lit(None).cast("string").alias("advert"))
-    return adverts.unionByName(empty)
+    """One row per page that was fetched: the ids and, as JSON, the adverts in their order; NULL on an empty page.
+
+    An advert without an id or a title has no id here.
+    """
+    parsed = pages.where("status = 200").withColumn("found", parse_advert_page(F.col("body"))).withColumn(
+        "found", F.when(advert_count(F.col("found")) > 0, F.col("found")))
+    return parsed.select(
+        "run_date", F.col("category").alias("sequence"), "category_pos", "search_area", "page", "page_id",
+        F.transform("found", lambda a: F.when((a.id != "") & (a.title != ""), a.id)).alias("job_ids"),
+        F.transform("found", lambda a: F.to_json(F.struct(a.alias("a"), F.col("category")))).alias("adverts"))
 
 
 def _remembered(state: GroupState) -> dict:
@@ -65,39 +64,53 @@ def _remember(state: GroupState, value: dict, run_date: date) -> None:
     state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs()) + 1)
 
 
-def _until_late(offers: DataFrame, days: int) -> DataFrame:
-    return offers.withColumn("day", F.col("run_date").cast("timestamp")).withWatermark("day", f"{days} days")
+def _until_late(rows: DataFrame, days: int) -> DataFrame:
+    return rows.withColumn("day", F.col("run_date").cast("timestamp")).withWatermark("day", f"{days} days")
 
 
 def _rows(frames: Iterable[pd.DataFrame]) -> list[dict]:
     return [r for f in frames for r in f.astype(object).where(f.notna(), None).to_dict("records")]
 
 
-def offers_before_stop(offers: DataFrame, days: int = OPEN_DAYS) -> DataFrame:
-    """``offers`` of pages up to their sequence's first empty one; one that is taken back comes again without ``advert``."""
+def offers_before_stop(pages: DataFrame, days: int = OPEN_DAYS) -> DataFrame:
+    """The offers of ``pages`` up to their sequence's first empty one; one that is taken back comes again without ``advert``.
+
+    Python is called for the pages of a run in one area, not for adverts, and does not look into these.
+    """
     def follow(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         known, rows = _remembered(state), _rows(frames)
-        empty = [r["page"] for r in rows if r["job_id"] is None]
-        stop = min([*empty, known.get("stop", float("inf"))])
-        pages = known.get("pages", {})  # page id: its offers, without the adverts
-        out, new = [], {}
+        stops, held, new = dict(known.get("stops", [])), known.get("pages", []), {}
         for r in rows:
-            if r["job_id"] is not None and r["page"] <= stop and str(r["page_id"]) not in pages:
-                new.setdefault(str(r["page_id"]), {})[r["pos"]] = r  # a page may land twice
-        for page_id in [p for p, held in pages.items() if held and held[0]["page"] > stop]:
-            out += [r | {"run_date": key[0], "advert": None} for r in pages.pop(page_id)]
-        for page_id, found in new.items():
-            out += found.values()
-            pages[page_id] = [{c: r[c] for c in ("job_id", *PLACE, "page_id")} for r in found.values()]
-        _remember(state, {"pages": pages} | ({"stop": stop} if stop < float("inf") else {}), key[0])
-        if out:
-            yield pd.DataFrame(out)[[c.split()[0] for c in OFFERS.split(", ")]]
+            if r["job_ids"] is None:
+                stops[r["sequence"]] = min(r["page"], stops.get(r["sequence"], r["page"]))
+
+        def counts(p: dict) -> bool:
+            return p["sequence"] not in stops or p["page"] <= stops[p["sequence"]]
 
-    return _until_late(offers, days).groupBy("run_date", "search_area", "sequence").applyInPandasWithState(
-        follow, OFFERS, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
+        landed = {(p["sequence"], p["page_id"]) for p in held}
+        for r in rows:
+            page = r["sequence"], r["page_id"]
+            if r["job_ids"] is not None and counts(r) and page not in landed:
+                ids = r["job_ids"] = list(r["job_ids"])
+                for p in new.setdefault(page, []):  # a page may land twice; each place counts once
+                    p["job_ids"] = [None if i and n < len(ids) and ids[n] else i for n, i in enumerate(p["job_ids"])]
+                new[page].append(r)
+        used = [p for copies in new.values() for p in copies if any(p["job_ids"])]
+        out = [p | {"run_date": key[0], "adverts": None} for p in held if not counts(p)] + used
+        held = [p for p in held if counts(p)] + [{c: p[c] for c in _HELD} for p in used]
+        _remember(state, {"pages": held, "stops": list(stops.items())}, key[0])
+        if out:
+            yield pd.DataFrame(out)[["run_date", *_HELD, "adverts"]]
+
+    kept = _until_late(pages, days).groupBy("run_date", "search_area").applyInPandasWithState(
+        follow, _PAGES, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    each = F.posexplode(F.arrays_zip("job_ids", F.coalesce("adverts", F.array().cast("array<string>")).alias("adverts")))
+    return kept.select("run_date", "category_pos", "search_area", "page", "page_id", each.alias("pos", "o")).select(
+        "run_date", "o.job_ids", "category_pos", "search_area", "page", "pos", "page_id", "o.adverts").toDF(
+        *[c.split()[0] for c in OFFERS.split(", ")]).where("job_id is not null")
 
 
 def chosen_offers(offers: DataFrame, days: int = OPEN_DAYS) -> DataFrame:

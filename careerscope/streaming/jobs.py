@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from careerscope.functions.dates import week_start
 from careerscope.operators.dedupe import keep_first
 from careerscope.operators.merge import upsert
-from careerscope.operators.quality import split_by_constraints
+from careerscope.operators.quality import constraint_violations
 from careerscope.plans import feeds
 from careerscope.plans.loads import layoff_batch
 from careerscope.sources.schemas import (
@@ -27,7 +27,7 @@ from careerscope.sources.schemas import (
 from careerscope.sources.tables import read_parquet_table
 from careerscope.sources.workspace import written
 from careerscope.sources.writers import ensure_table, publish
-from careerscope.streaming.advert_state import OFFERS, OPEN_DAYS, chosen_offers, offers_before_stop, page_offers, parsed_pages
+from careerscope.streaming.advert_state import OFFER, OFFERS, OPEN_DAYS, chosen_offers, offers_before_stop, page_offers
 
 def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None):
     """A stream of the Parquet files landing in ``landing`` (a folder or a glob), oldest first."""
@@ -88,11 +88,14 @@ def _merge_chosen(batch: DataFrame, table: str, work_dir: str, loaded_at) -> Non
     spark = batch.sparkSession
     changed = written(batch.withColumnRenamed("run_date", "load_date"), "chosen")
     dates = [r.load_date for r in changed.select("load_date").distinct().collect()]  # one row per run date
+    if not dates:
+        return
     _keep_aside(spark, dates, table, work_dir)
-    advert = feeds.flat_adverts(parsed_pages(spark.createDataFrame([], JOB_PAGES))).schema
-    flat = F.from_json("advert", advert).alias("a")
-    jobs = written(feeds.typed_adverts(changed.where("advert is not null").select(flat).select("a.*"), loaded_at), "adverts")
-    valid, rejected = split_by_constraints(jobs, JOB_NOT_NULL, JOB_LENGTH_LIMITS)
+    offered = changed.where("advert is not null").select("load_date", F.from_json("advert", OFFER).alias("o"))
+    flat = offered.select(F.col("load_date").alias("run_date"), "o.*").select("run_date", *feeds.advert_columns())
+    typed = feeds.typed_adverts(flat, loaded_at)
+    jobs = written(typed.withColumn("violations", constraint_violations(typed, JOB_NOT_NULL, JOB_LENGTH_LIMITS)), "adverts")
+    valid, rejected = jobs.where("size(violations) = 0").drop("violations"), jobs.where("size(violations) > 0")
 
     def others(path: str, schema) -> DataFrame:
         """The rows of these dates that the batch says nothing about."""
@@ -103,11 +106,12 @@ def _merge_chosen(batch: DataFrame, table: str, work_dir: str, loaded_at) -> Non
     back = changed.join(valid, ["job_id", "load_date"], "left_anti").select("job_id", "load_date")
     before = spark.read.schema(JOB_LISTINGS).parquet(f"{work_dir}/before").join(back, ["job_id", "load_date"], "left_semi")
     merged = others(table, JOB_LISTINGS).unionByName(valid).unionByName(before.select(valid.columns))
-    write_partition(written(merged, "merged"), table, "load_date")
+    # Spark moves the new files in when all rows are read, so the table may be read and replaced in one go.
+    write_partition(merged.hint("rebalance", "load_date"), table, "load_date")
     schema = "job_id string, violations array<string>, load_date date"
     bad = others(f"{work_dir}/quarantine", T._parse_datatype_string(schema)).unionByName(
         rejected.select("job_id", "load_date", "violations"))
-    write_partition(written(bad, "quarantine"), f"{work_dir}/quarantine", "load_date")
+    write_partition(bad.hint("rebalance", "load_date"), f"{work_dir}/quarantine", "load_date")
 
 
 def _keep_aside(spark: SparkSession, dates: list, table: str, work_dir: str) -> None:

@@ -72,6 +72,16 @@ def test_an_empty_page_takes_later_adverts_back(spark, tmp_path):
         assert spark.read.format("statestore").load(f"{tmp_path}/work/{state}").count() == 1
 
 
+def test_pages_are_followed_as_one_row_each(spark, tmp_path):
+    """Python is handed a page's adverts as a whole, so its work grows with the pages."""
+    both = [_page(1, 1, ("x", "first"), ("y", "first"), ("", "no id"), ("z", "")), _page(2, 2)]  # made up for the test
+    rows = spark.createDataFrame(both, "run_date date, search_area string, category string, category_pos int, page_id bigint, "
+                                       "page int, status int, body string")
+    got = {r.page: r for r in advert_state.page_offers(rows).collect()}
+    assert got[1].job_ids == ["x", "y", None, None] and len(got[1].adverts) == 4
+    assert got[2].job_ids is None and got[2].adverts is None
+
+
 def test_adverts_are_chosen_without_a_python_call_each(spark, tmp_path, capsys):
     offers = spark.readStream.schema(advert_state.OFFERS).parquet(str(tmp_path))
     advert_state.chosen_offers(offers).explain()

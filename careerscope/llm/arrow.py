@@ -29,6 +29,11 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def strings(values: pa.Array) -> list[str]:
+    """The values of a text array; several times faster than ``to_pylist`` for many short ones."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The texts of a column as UTF-8, b'' for NULL."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]

@@ -15,9 +15,8 @@ be in any store it reaches, and a lost task writes its file again.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from careerscope.llm.arrow import ragged, slices
+from careerscope.llm.arrow import ragged, slices, strings
 from careerscope.llm.word_ids import WordIds
 from careerscope.llm.worker_models import one_at_a_time
 from careerscope.sources.workspace import new_run_dir, written
@@ -36,22 +35,35 @@ from careerscope.sources.workspace import new_run_dir, written
 END_ID = 2
 # Lengths of the four values that each control byte stands for.
 LENGTHS = np.stack([(np.arange(256) >> shift & 3) + 1 for shift in (0, 2, 4, 6)], axis=1)
-# Lower-case letters that normalisation leaves as they are.
-_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+# Letters that normalisation lower-cases and leaves otherwise as they are.
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Marks that the tokenizer parts from the letters before them, as one piece.
 _MARKS = ".,:;!?*$%&#|"
-MAX_PARTS = 300_000
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """(control, data) of non-negative values below 2**32."""
+    control, data = pack_each(values, np.array([len(values)]))
+    return control[0].as_py(), data[0].as_py()
+
+
+def pack_each(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """(control, data) of each run of ``counts`` values."""
     values = values.astype("<u4")
     lengths = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    codes[:len(values)] = lengths - 1
-    control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
+    controls = np.concatenate([[0], np.cumsum(-(-counts // 4))])
+    codes = np.zeros(4 * controls[-1], np.uint8)
+    codes[ragged(4 * controls[:-1], counts)] = lengths - 1
+    a, b, c, d = codes.reshape(-1, 4).T
     kept = np.arange(4) < lengths[:, None]
-    return control.astype(np.uint8).tobytes(), values.view(np.uint8).reshape(-1, 4)[kept].tobytes()
+    ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+    return (_cut(a | b << 2 | c << 4 | d << 6, controls), _cut(values.view(np.uint8).reshape(-1, 4)[kept], ends))
+
+
+def _cut(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes between neighbouring ``ends``, one value each."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [
+        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -62,30 +74,48 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+def _encode_each(encode: Callable[[str], list[int]], parts: list[str]) -> tuple[list[int], list[int]]:
+    ids, lengths = [], []
+    for part in parts:
+        new = encode(part)
+        ids += new
+        lengths.append(len(new))
+    return ids, lengths
+
+
 @one_at_a_time
 def word_encoder(definition: str) -> WordIds:
     """An encoder of white-space separated words; a worker keeps it, with the words it knows, from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(definition)
-    bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
-
-    @lru_cache(maxsize=MAX_PARTS)
-    def encode_part(part: str) -> tuple[int, ...]:
-        if _LETTERS.fullmatch(part):  # one piece for the library's model, which its normaliser would not change
-            part = part if part.isascii() else bytes_as_letters.pre_tokenize_str(part)[0][0]
-            return tuple([t.id for t in tokenizer.model.tokenize(part)])
-        return tuple(tokenizer.encode(part, add_special_tokens=False).ids)
-
-    def encode(words: list[str]) -> tuple[list[int], list[int]]:
-        ids, lengths = [], []
-        for w in words:
-            letters = w.rstrip(_MARKS)
-            low = letters.lower()
-            before = len(ids)
-            for part in (low, w[len(letters):]) if _LETTERS.fullmatch(low) else (w,):
-                ids += encode_part(part)
-            lengths.append(len(ids) - before)
-        return ids, lengths
+    byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+    bytes_as_letters = {n: byte_level.pre_tokenize_str(chr(n))[0][0] for n in range(0xDF, 0x100)}
+
+    def letters(part: str) -> list[int]:  # one piece for the library's model, which its normaliser would not change
+        return [t.id for t in tokenizer.model.tokenize(part if part.isascii() else part.translate(bytes_as_letters))]
+
+    def other(part: str) -> list[int]:
+        return tokenizer.encode(part, add_special_tokens=False).ids
+
+    known = [WordIds(partial(_encode_each, one)) for one in (letters, other)]
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Letters and the marks after them are looked up apart; any other word as a whole."""
+        whole = pa.array(words, pa.string())
+        before = pc.utf8_rtrim(whole, _MARKS)
+        plain = pc.match_substring_regex(before, _LETTERS)
+        marks = pc.subtract(pc.binary_length(whole), pc.binary_length(before)).to_numpy()
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        rest = np.flatnonzero(~is_plain | (marks > 0))
+        others = [words[n][-k:] if k else words[n] for n, k in zip(rest.tolist(), np.where(is_plain, marks, 0)[rest].tolist())]
+        starts, lengths = np.zeros((2, len(words), 2), np.int64)  # a word has two parts at most
+        found = pc.utf8_lower(before.filter(plain)), pa.array(others, pa.string())
+        for n, (table, parts, rows) in enumerate(zip(known, found, (is_plain, rest))):
+            parts = parts.dictionary_encode()
+            at = table.known(strings(parts.dictionary))[parts.indices.to_numpy()]
+            starts[rows, n], lengths[rows, n] = table.starts[at] + n * len(known[0].ids), table.lengths[at]
+        ids = np.concatenate([table.ids for table in known])
+        return ids[ragged(starts.ravel(), lengths.ravel())], lengths.sum(axis=1)
 
     return WordIds(encode)
 
@@ -113,12 +143,11 @@ def ids_by_rank(ids: DataFrame, width: str = "<u4") -> np.ndarray:
     """All ids of the column ``ids`` of :func:`encoded`, most frequent first, ties by id; as many as the vocabulary at most."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
-        for b in batches:
-            for x in b.column("ids").to_pylist():
-                new = np.bincount(np.frombuffer(x, width))
-                if len(new) > len(counts):
-                    counts, new = new, counts
-                counts[:len(new)] += new
+        for b in slices(batches, "ids"):  # counted together: each count is as long as the vocabulary
+            new = np.bincount(np.frombuffer(b"".join(b.column("ids").to_pylist()), width))
+            if len(new) > len(counts):
+                counts, new = new, counts
+            counts[:len(new)] += new
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
@@ -140,12 +169,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     rank[order] = np.arange(len(order))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            ids = [np.frombuffer(x, width) for x in b.column("ids").to_pylist()]
-            control, data = zip(*(pack(rank[x]) for x in ids)) if ids else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(control, pa.binary()),
-                 pa.array(data, pa.binary())], ["doc_id", "n_tokens", "control", "data"])
+        for b in slices(batches, "ids"):
+            counts = pc.binary_length(b.column("ids")).to_numpy().astype(np.int64) // np.dtype(width).itemsize
+            ids = np.frombuffer(b"".join(b.column("ids").to_pylist()), width)
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(counts), *pack_each(rank[ids], counts)],
+                                             ["doc_id", "n_tokens", "control", "data"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     # Sorted before they are packed: finding the ranges reads the rows once more.

@@ -13,7 +13,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 
-from careerscope.llm.arrow import ragged
+from careerscope.llm.arrow import ragged, strings
 
 Encoder = Callable[[list[str]], tuple[list[int], list[int]]]
 
@@ -60,7 +60,7 @@ class WordIds:
     def __call__(self, texts: pa.ListArray) -> list[np.ndarray]:
         """The ids of each text."""
         words = texts.flatten().dictionary_encode()
-        at = self.known(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        at = self.known(strings(words.dictionary))[words.indices.to_numpy()]
         lengths = self.lengths[at]
         ids = self.ids[ragged(self.starts[at], lengths)]
         ends = np.cumsum(texts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)

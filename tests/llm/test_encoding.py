@@ -30,6 +30,22 @@ def test_packing_is_exact():
         assert (token_files.unpack(control, data, n) == values[:n]).all() and len(control) == -(-n // 4)
 
 
+def test_runs_are_packed_together_as_each_alone():
+    values, counts = np.arange(0, 3_000_000, 70_001) % 70_000, np.array([0, 1, 4, 5, 0, 33])
+    control, data = token_files.pack_each(values, counts)
+    alone = [token_files.pack(v) for v in np.split(values, np.cumsum(counts)[:-1])]
+    assert list(zip(control.to_pylist(), data.to_pylist())) == alone
+
+
+def test_letters_of_any_case_and_marks_have_the_ids_of_the_tokenizer():
+    tokenizer = Tokenizer.from_file(MODEL)
+    words = ["Word", "WORD.", "word", "word,.", "\u212aelvin", "\u0130", "ẞ", "ÀÉß!", "ª", "µ", "x÷y", "...", "a1", "Σ", "it's", "ÿ"]
+    with open(MODEL, encoding="utf-8") as f:
+        got = token_files.word_encoder(f.read())(pa.array([words, [], words[::-1]], pa.list_(pa.string())))
+    want = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert [x.tolist() for x in got] == [sum(want, []), [], sum(want[::-1], [])]
+
+
 def test_token_files_hold_the_ids_of_the_tokenizer(spark, documents, tmp_path):
     texts = _texts()
     token_files.write_token_files(documents(texts), f"{tmp_path}/t", MODEL)

@@ -1,7 +1,7 @@
 """What a stream of job pages must remember, in Spark's state store.
 
-A batch reads only its own pages.  Two keyed states carry what earlier ones
-mean for it:
+Two keyed states carry what earlier batches of pages mean for a new one.  They
+hold ids and places; the adverts themselves stay in the table of parsed pages:
 
 * each area of a run knows, for its sequences of pages (one per category), the
   first empty page and which adverts came from the pages before it.  An empty
@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,18 +31,18 @@ from careerscope.sources.pages import ADVERT, advert_count, parse_advert_page
 
 OPEN_DAYS = 14
 PLACE = ["category_pos", "search_area", "page", "pos"]  # the order in which a run's adverts are taken
+# ``kept`` is false where the offer is taken back.
 OFFERS = ("run_date date, job_id string, category_pos int, search_area string, page int, pos int, page_id bigint, "
-          "advert string")
-# What the JSON of an advert holds: the advert as parsed and the category requested.
-OFFER = T.StructType([T.StructField("a", ADVERT), T.StructField("category", T.StringType())])
+          "kept boolean")
 _HELD = ["sequence", "category_pos", "search_area", "page", "page_id", "job_ids"]
-_PAGES = ("run_date date, sequence string, category_pos int, search_area string, page int, page_id bigint, job_ids array<string>, "
-          "adverts array<string>")
+PAGE_IDS = (T.StructType().add("run_date", "date").add("sequence", "string").add("category_pos", "integer").add("search_area", "string")
+            .add("page", "integer").add("page_id", "long").add("job_ids", T.ArrayType(T.StringType())))
+PARSED_PAGES = T.StructType([*PAGE_IDS.fields, T.StructField("adverts", T.ArrayType(ADVERT))])
 _STATE = "remembered string"
 
 
 def page_offers(pages: DataFrame) -> DataFrame:
-    """One row per page that was fetched: the ids and, as JSON, the adverts in their order; NULL on an empty page.
+    """One row per page that was fetched: the ids and the adverts in their order; NULL on an empty page.
 
     An advert without an id or a title has no id here.
     """
@@ -51,7 +51,7 @@ def page_offers(pages: DataFrame) -> DataFrame:
     return parsed.select(
         "run_date", F.col("category").alias("sequence"), "category_pos", "search_area", "page", "page_id",
         F.transform("found", lambda a: F.when((a.id != "") & (a.title != ""), a.id)).alias("job_ids"),
-        F.transform("found", lambda a: F.to_json(F.struct(a.alias("a"), F.col("category")))).alias("adverts"))
+        F.col("found").alias("adverts"))
 
 
 def _remembered(state: GroupState) -> dict:
@@ -73,9 +73,9 @@ def _rows(frames: Iterable[pd.DataFrame]) -> list[dict]:
 
 
 def offers_before_stop(pages: DataFrame, days: int = OPEN_DAYS) -> DataFrame:
-    """The offers of ``pages`` up to their sequence's first empty one; one that is taken back comes again without ``advert``.
+    """The offers of ``pages`` (PAGE_IDS) up to their sequence's first empty one; one that is taken back comes again.
 
-    Python is called for the pages of a run in one area, not for adverts, and does not look into these.
+    Python is called for the pages of a run in one area and is handed ids only.
     """
     def follow(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -99,30 +99,40 @@ def offers_before_stop(pages: DataFrame, days: int = OPEN_DAYS) -> DataFrame:
                     p["job_ids"] = [None if i and n < len(ids) and ids[n] else i for n, i in enumerate(p["job_ids"])]
                 new[page].append(r)
         used = [p for copies in new.values() for p in copies if any(p["job_ids"])]
-        out = [p | {"run_date": key[0], "adverts": None} for p in held if not counts(p)] + used
+        out = [p | {"run_date": key[0], "kept": False} for p in held if not counts(p)] + [p | {"kept": True} for p in used]
         held = [p for p in held if counts(p)] + [{c: p[c] for c in _HELD} for p in used]
         _remember(state, {"pages": held, "stops": list(stops.items())}, key[0])
         if out:
-            yield pd.DataFrame(out)[["run_date", *_HELD, "adverts"]]
+            yield pd.DataFrame(out)[["run_date", *_HELD, "kept"]]
 
     kept = _until_late(pages, days).groupBy("run_date", "search_area").applyInPandasWithState(
-        follow, _PAGES, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    each = F.posexplode(F.arrays_zip("job_ids", F.coalesce("adverts", F.array().cast("array<string>")).alias("adverts")))
-    return kept.select("run_date", "category_pos", "search_area", "page", "page_id", each.alias("pos", "o")).select(
-        "run_date", "o.job_ids", "category_pos", "search_area", "page", "pos", "page_id", "o.adverts").toDF(
-        *[c.split()[0] for c in OFFERS.split(", ")]).where("job_id is not null")
+        follow, T.StructType([*PAGE_IDS.fields, T.StructField("kept", T.BooleanType())]), _STATE, "update",
+        GroupStateTimeout.EventTimeTimeout)
+    return kept.select("*", F.posexplode("job_ids").alias("pos", "job_id")).where("job_id is not null").select(
+        [c.split()[0] for c in OFFERS.split(", ")])
+
+
+def _place() -> Column:
+    return F.struct(*PLACE, "page_id").alias("place")
 
 
 def chosen_offers(offers: DataFrame, days: int = OPEN_DAYS) -> DataFrame:
-    """(run_date, job_id, advert) for each advert with new offers: its first one now; ``advert`` is NULL if none is left.
+    """(run_date, job_id, place) for each advert with new offers: where its first one is now; NULL if none is left.
 
     Adverts are many and have few offers each, so their state is an aggregate
     of Spark's own, without a Python call per advert.
     """
-    place = F.struct(*PLACE, "page_id")
     held = _until_late(offers, days).groupBy("day", "run_date", "job_id").agg(
-        F.collect_set(F.struct(place.alias("place"), "advert")).alias("held"))
-    taken_back = F.transform(F.filter("held", lambda o: o.advert.isNull()), lambda o: o.place)
-    left = F.filter("held", lambda o: o.advert.isNotNull() & ~F.array_contains(F.col("taken_back"), o.place))
-    return held.withColumn("taken_back", taken_back).select(
-        "run_date", "job_id", F.array_min(left).getField("advert").alias("advert"))
+        F.collect_set(F.struct(_place(), "kept")).alias("held"))
+    kept, taken_back = (F.transform(F.filter("held", which), lambda o: o.place)
+                        for which in (lambda o: o.kept, lambda o: ~o.kept))
+    return held.select("run_date", "job_id", F.array_min(F.array_except(kept, taken_back)).alias("place"))
+
+
+def adverts_at(chosen: DataFrame, parsed_pages: DataFrame) -> DataFrame:
+    """The advert ``a`` at the place of each ``chosen`` offer, with the category requested; a page may have landed twice."""
+    key = ["run_date", "job_id", "place"]
+    offered = parsed_pages.select("*", F.posexplode("adverts").alias("pos", "a")).select(
+        "run_date", F.col("a.id").alias("job_id"), _place(), F.struct("a", F.col("sequence").alias("category")).alias("o"))
+    # Grouped by what was joined by, so the adverts are shuffled once.
+    return offered.join(chosen.where("place is not null"), key).groupBy(*key).agg(F.min("o").alias("o")).select("run_date", "o.*")

@@ -27,7 +27,10 @@ from careerscope.sources.schemas import (
 from careerscope.sources.tables import read_parquet_table
 from careerscope.sources.workspace import written
 from careerscope.sources.writers import ensure_table, publish
-from careerscope.streaming.advert_state import OFFER, OFFERS, OPEN_DAYS, chosen_offers, offers_before_stop, page_offers
+from careerscope.streaming.advert_state import (
+    OFFERS, OPEN_DAYS, PAGE_IDS, PARSED_PAGES, adverts_at, chosen_offers, offers_before_stop, page_offers,
+)
+
 
 def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None):
     """A stream of the Parquet files landing in ``landing`` (a folder or a glob), oldest first."""
@@ -43,9 +46,9 @@ def run_available(stream_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def write_partition(df: DataFrame, path: str, by: str) -> None:
+def write_partition(df: DataFrame, path: str, *by: str) -> None:
     """Write the partitions of ``df``, replacing those of the same value and no others."""
-    publish(df, path, [by])
+    publish(df, path, by)
 
 
 def stream_parts(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], work_dir: str) -> DataFrame:
@@ -63,19 +66,24 @@ def stream_job_pages_into(spark: SparkSession, landing: str, table: str, work_di
                           files_per_batch: int | None = None, loaded_at=None, open_days: int = OPEN_DAYS) -> DataFrame:
     """Load job pages into the adverts table as they land; the result equals one load of all pages.
 
-    One stream follows the sequences of pages and writes the offers that
-    count, a second one chooses each run's first offer of an advert and merges
-    it into its load date.  The date's adverts from before its first page are
+    One stream parses the pages into a table, a second one follows their
+    sequences and writes the offers that count, a third one chooses each run's
+    first offer of an advert and merges the advert found there into its load
+    date.  The date's adverts from before its first page are
     kept aside: they come back where all offers of one are taken back or break
     a constraint.  The latter are listed in ``quarantine``.
     """
     ensure_table(spark, table, JOB_LISTINGS, ["load_date"])
 
+    def parse(batch: DataFrame, number: int) -> None:
+        write_partition(page_offers(batch).withColumn("batch", F.lit(number)), f"{work_dir}/pages", "batch", "run_date")
+
     def keep(batch: DataFrame, number: int) -> None:
         write_partition(batch.withColumn("batch", F.lit(number)), f"{work_dir}/offers", "batch")
 
     pages = landed_stream(spark, landing, JOB_PAGES, files_per_batch)
-    found = offers_before_stop(page_offers(pages), open_days)
+    run_available(pages.writeStream.foreachBatch(parse), f"{work_dir}/pages-checkpoint")
+    found = offers_before_stop(landed_stream(spark, f"{work_dir}/pages", PAGE_IDS), open_days)
     run_available(found.writeStream.outputMode("update").foreachBatch(keep), f"{work_dir}/checkpoint")
     chosen = chosen_offers(landed_stream(spark, f"{work_dir}/offers", T._parse_datatype_string(OFFERS)), open_days)
     run_available(chosen.writeStream.outputMode("update").foreachBatch(
@@ -84,15 +92,15 @@ def stream_job_pages_into(spark: SparkSession, landing: str, table: str, work_di
 
 
 def _merge_chosen(batch: DataFrame, table: str, work_dir: str, loaded_at) -> None:
-    """Bring the adverts table up to date with the chosen offers of a batch (run_date, job_id, advert)."""
+    """Bring the adverts table up to date with the chosen offers of a batch (run_date, job_id, place)."""
     spark = batch.sparkSession
     changed = written(batch.withColumnRenamed("run_date", "load_date"), "chosen")
     dates = [r.load_date for r in changed.select("load_date").distinct().collect()]  # one row per run date
     if not dates:
         return
     _keep_aside(spark, dates, table, work_dir)
-    offered = changed.where("advert is not null").select("load_date", F.from_json("advert", OFFER).alias("o"))
-    flat = offered.select(F.col("load_date").alias("run_date"), "o.*").select("run_date", *feeds.advert_columns())
+    pages = spark.read.schema(PARSED_PAGES).parquet(f"{work_dir}/pages").where(F.col("run_date").isin(dates))
+    flat = adverts_at(changed.withColumnRenamed("load_date", "run_date"), pages).select("run_date", *feeds.advert_columns())
     typed = feeds.typed_adverts(flat, loaded_at)
     jobs = written(typed.withColumn("violations", constraint_violations(typed, JOB_NOT_NULL, JOB_LENGTH_LIMITS)), "adverts")
     valid, rejected = jobs.where("size(violations) = 0").drop("violations"), jobs.where("size(violations) > 0")

@@ -82,6 +82,33 @@ def test_pages_are_followed_as_one_row_each(spark, tmp_path):
     assert got[2].job_ids is None and got[2].adverts is None
 
 
+def test_streams_remember_places_but_not_adverts(spark, tmp_path):
+    """State is held in memory, so it must not grow with the length of the texts."""
+    title = "long title " * 5000  # made up for the test
+    rows = spark.createDataFrame([_page(1, 1, ("x", title), ("y", title))], "run_date date, search_area string, category string, "
+                                 "category_pos int, page_id bigint, page int, status int, body string")
+    rows.select([(F.col(f.name) if f.name in PAGES else F.lit(None)).cast(f.dataType).alias(f.name)
+                 for f in JOB_PAGES.fields]).write.parquet(f"{tmp_path}/in")
+    out = jobs.stream_job_pages_into(spark, f"{tmp_path}/in", f"{tmp_path}/table", f"{tmp_path}/work")
+    assert out.count() + spark.read.parquet(f"{tmp_path}/work/quarantine").count() == 2
+    for state in ("checkpoint", "chosen-checkpoint"):
+        held = spark.read.format("statestore").load(f"{tmp_path}/work/{state}").select(F.to_json("value").alias("v")).collect()
+        assert held and all(len(r.v) < 1000 for r in held)
+
+
+def test_only_load_dates_with_pages_are_copied(spark, tmp_path):
+    days = [dt.date(2025, 11, 30), dt.date(2025, 12, 1)]
+    for table, schema, rows in (("job_listings", JOB_LISTINGS, [("a", days[0]), ("a", days[1]), ("b", days[1])]),
+                                ("job_pages", JOB_PAGES, [("a", days[1])])):
+        df = spark.createDataFrame(rows, "id string, day date")
+        df.select([(F.col("id") if f.name == "job_id" else F.col("day") if f.name in ("load_date", "run_date") else F.lit(None))
+                   .cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(f"{tmp_path}/in/{table}.parquet")
+    others = runs._copy_adverts(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    copied = spark.read.schema(JOB_LISTINGS).parquet(f"{tmp_path}/out/job_listings")
+    assert {(r.job_id, r.load_date) for r in copied.collect()} == {("a", days[1]), ("b", days[1])}
+    assert [(r.job_id, r.load_date) for r in others.collect()] == [("a", days[0])]
+
+
 def test_adverts_are_chosen_without_a_python_call_each(spark, tmp_path, capsys):
     offers = spark.readStream.schema(advert_state.OFFERS).parquet(str(tmp_path))
     advert_state.chosen_offers(offers).explain()
